@@ -1,0 +1,20 @@
+"""Every job that has a SQL statement of its result matches DuckDB on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from fathom.plans import reference_sql, reference_sql_names
+from fathom.plans.catalog import jobs
+from tests.oracle import assert_same, duck
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_matches_sql(spark, sf001, con, name):
+    df = jobs()[name](spark, sf001)
+    assert_same(df, con, reference_sql(name))
