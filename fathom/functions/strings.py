@@ -102,5 +102,5 @@ def format_elapsed(seconds: ColumnOrName) -> Column:
 def format_percent(c: ColumnOrName) -> Column:
     """At most one decimal, rounded half-even, no grouping separators and no trailing ``.0``."""
     rounded = F.bround(_col(c).cast("double"), 1)
-    text = F.format_number(rounded, "0.#")
+    text = F.call_function("format_number", rounded, F.lit("0.#"))
     return F.regexp_replace(text, r"\.$", "")

@@ -34,11 +34,17 @@ def local_wallclock(ts: ColumnOrName, zone: str) -> Column:
 
 
 def parse_event_time(c: ColumnOrName) -> Column:
-    """ISO-8601 text such as ``2026-03-01T15:04:05Z`` (``T`` or a space) to an instant; NULL if unparseable."""
+    """ISO-8601 text to an instant; NULL if unparseable.
+
+    Accepts ``T`` or a space between date and time, optional fractional seconds, and a ``Z`` or
+    numeric offset; text without a zone is read as UTC (never as the session zone).
+    """
     text = F.regexp_replace(F.trim(_col(c)), " ", "T")
+    zoned = F.when(text.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"), text).otherwise(F.concat(text, F.lit("Z")))
     return F.coalesce(
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")),
+        F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
+        F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
+        F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
     )
 
 
