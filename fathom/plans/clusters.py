@@ -13,11 +13,16 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.functions.json import drop_json_keys
 from fathom.functions.strings import fallback_code
 from fathom.functions.time import local_wallclock, utc_date, utc_offset_minutes
-from fathom.operators.rows import distinct_rows, duplicate_groups, keep_latest
+from fathom.operators.changes import AmbiguousMatchError, upsert
+from fathom.operators.joins import pair_counts
+from fathom.operators.rows import comparable, distinct_rows, duplicate_groups, keep_latest, restore
 from fathom.operators.sessions import session_elapsed, sessionize
+from fathom.operators.stats import attach_scalars
 from fathom.session import run_folder
+from fathom.sinks.files import append_evolving, compact, read_evolving, write_partitioned, zorder_rewrite
 from fathom.sources.tables import read_table
 
 #: Event types that open a new cluster session.
@@ -160,8 +165,6 @@ def host_summary(clean: DataFrame) -> DataFrame:
     Pre-aggregates to one row per distinct event before counting, so each host's rows are
     combined map-side instead of being shipped for a multi-column distinct.
     """
-    from fathom.operators.rows import comparable
-
     per_event = clean.groupBy(
         "host", "cluster_id", "event_time", "type", comparable(clean, "details").alias("details")
     ).agg(F.count(F.lit(1)).alias("rows"))
@@ -246,8 +249,6 @@ def slim_attributes(clean: DataFrame, drop: Sequence[str] = BULKY_ATTRIBUTE_KEYS
     The object is parsed as a map of raw JSON members, filtered, and serialised again; members
     keep their original JSON text.  A value that is not a JSON object gives NULL.
     """
-    from fathom.functions.json import drop_json_keys
-
     raw = F.try_element_at("details", F.lit("attributes"))
     return clean.filter(raw.isNotNull()).select(
         "cluster_id", "event_time", "type", drop_json_keys(raw, drop).alias("attributes")
@@ -426,3 +427,117 @@ JOBS = (
     "worker_brush_counts",
     "cluster_events_for_window",
 )
+
+
+# --------------------------------------------------------------------------- writes and workloads
+
+
+def cluster_events_by_date(spark: SparkSession, base: str) -> DataFrame:
+    """Write clean events partitioned by UTC event date (rewrites replace the folder) and read back."""
+
+    path = f"{run_folder(spark, 'events_by_date')}/events"
+    clean = clean_cluster_events(spark, base).withColumn("event_date", utc_date("event_time"))
+    write_partitioned(clean, path, ["event_date"])
+    return spark.read.parquet(path).select(*CLEAN_COLUMNS, "event_date")
+
+
+def cluster_events_clustered(spark: SparkSession, base: str) -> DataFrame:
+    """Rewrite clean events to a new path co-located on cluster and time (Z-order), read back."""
+
+    path = f"{run_folder(spark, 'events_clustered')}/events"
+    zorder_rewrite(clean_cluster_events(spark, base), ["cluster_id", "event_time"], path)
+    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+
+
+def compact_cluster_events(spark: SparkSession, base: str) -> DataFrame:
+    """Rewrite the raw event table into files of about 128 MiB at a new path, read back."""
+
+    path = f"{run_folder(spark, 'events_compacted')}/events"
+    return compact(spark, f"{base.rstrip('/')}/cluster_events.parquet", path, 134_217_728)
+
+
+def skewed_join_count(spark: SparkSession, base: str) -> DataFrame:
+    """Event-snapshot pairs per event host, and the share of the cluster with most events.
+
+    The pair count is a sum over clusters of event rows times snapshot rows, so both sides are
+    reduced to counts per cluster before joining: the busiest cluster costs one row, not a
+    skewed partition of the cross product.
+    """
+
+    events = _raw(spark, base).select("cluster_id", "host")
+    snaps = _snapshots(spark, base).select("cluster_id")
+    per_cluster = events.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"))
+    hot = per_cluster.orderBy(F.col("n").desc(), F.col("cluster_id").asc()).limit(1).select(F.col("cluster_id").alias("__hot"))
+    pairs = pair_counts(events, snaps, "cluster_id", ["host"])
+    lc = events.groupBy("cluster_id", "host").agg(F.count(F.lit(1)).alias("__l"))
+    rc = snaps.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("__r"))
+    hot_pairs = (
+        attach_scalars(lc, hot)
+        .filter(F.col("cluster_id") == F.col("__hot"))
+        .join(rc, "cluster_id")
+        .groupBy("host")
+        .agg(F.sum(F.col("__l") * F.col("__r")).cast("bigint").alias("hot_pairs"))
+    )
+    out = pairs.join(hot_pairs, "host", "left")
+    return out.select("host", "pairs", F.coalesce("hot_pairs", F.lit(0)).cast("bigint").alias("hot_pairs"))
+
+
+SNAPSHOT_COLUMNS = (
+    "cluster_id", "cluster_name", "driver_node_type_id", "node_type_id", "num_workers", "autoscale", "spark_version",
+    "state", "creator_user_name", "custom_tags", "executors", "host", "load_dt",
+)
+
+
+def upsert_loads(snapshots: DataFrame, current: DataFrame | None, out_path: str, loads: DataFrame | None = None) -> None:
+    """Upsert snapshot loads into a current-state table keyed by cluster_id, written to ``out_path``.
+
+    Exact repeats within a load collapse; a load holding two different rows for one cluster fails
+    before anything is written.  Pending loads are applied in load order as one batch: for every
+    cluster the row of its newest pending load replaces the stored one, which is what applying the
+    loads one by one leaves.  Applying the same loads to the result changes nothing.
+    """
+    batch = snapshots if loads is None else snapshots.join(loads, "load_dt", "left_semi")
+    keyed = batch.select(*[comparable(batch, c).alias(c) for c in SNAPSHOT_COLUMNS]).distinct()
+    clash = keyed.groupBy("cluster_id", "load_dt").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).limit(1).collect()
+    if clash:
+        raise AmbiguousMatchError(f"load holds several rows for one cluster: {clash[0].asDict()}")
+    types = {f.name: f.dataType for f in snapshots.schema.fields}
+    newest = keep_latest(keyed, ["cluster_id"], "load_dt").select(*[restore(c, types[c]).alias(c) for c in SNAPSHOT_COLUMNS])
+    if current is None:
+        nxt = newest
+    else:
+        nxt = upsert(current.select(*SNAPSHOT_COLUMNS), newest, ["cluster_id"])
+    nxt.write.mode("overwrite").parquet(out_path)
+
+
+def upsert_cluster_state(spark: SparkSession, base: str) -> DataFrame:
+    """Current-state cluster table after upserting every snapshot load in load order."""
+    path = f"{run_folder(spark, 'cluster_state')}/state"
+    upsert_loads(_snapshots(spark, base), None, path)
+    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+
+
+#: Loads before this instant are appended without the tag and executor columns.
+EVOLVE_SPLIT = datetime(2026, 4, 1, tzinfo=timezone.utc)
+
+
+def append_evolving_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Append early loads without two columns, then later loads with them; read back merged."""
+
+    path = f"{run_folder(spark, 'snapshots_evolving')}/snapshots"
+    snaps = _snapshots(spark, base)
+    early = snaps.filter(F.col("load_dt") < F.lit(EVOLVE_SPLIT)).drop("custom_tags", "executors")
+    late = snaps.filter(F.col("load_dt") >= F.lit(EVOLVE_SPLIT))
+    append_evolving(early, path)
+    append_evolving(late, path)
+    return read_evolving(spark, path).select(*SNAPSHOT_COLUMNS)
+
+
+JOBS = JOBS + (
+    "cluster_events_by_date",
+    "cluster_events_clustered",
+    "compact_cluster_events",
+    "skewed_join_count",
+    "upsert_cluster_state",
+    "append_evolving_snapshots",
+)
