@@ -13,7 +13,8 @@ from fathom.functions.strings import format_percent
 from fathom.functions.time import parse_event_time, utc_date
 from fathom.operators import stats
 from fathom.session import run_folder
-from fathom.sources.tables import read_table
+from fathom.sources.tables import AUDIT_RECORD, read_table
+from fathom.streaming.ingest import force_load, load_once
 
 RECORD_FIELDS = (
     "additionalEventData", "apiVersion", "awsRegion", "errorCode", "errorMessage", "eventID", "eventName",
@@ -271,3 +272,38 @@ JOBS = (
     "approx_records_per_file_quantiles",
     "replicate_landing_files",
 )
+
+
+# --------------------------------------------------------------------------- landing loads
+
+#: Schema of one landed audit file: a JSON envelope holding the record array.
+ENVELOPE_SCHEMA = f"Records ARRAY<{AUDIT_RECORD}>"
+#: Record fields kept by the landing loads.
+LANDED_FIELDS = ("eventID", "eventName", "eventTime", "recipientAccountId", "errorCode")
+
+
+def landed_records(rename: tuple[str, str] | None = None):
+    """Transform for the landing loads: one row per record with ``source_file``.
+
+    ``rename`` maps a landing location prefix back to the delivery prefix recorded as
+    ``source_file`` (for example a mirrored folder back to the bucket URL).
+    """
+    def transform(raw: DataFrame) -> DataFrame:
+        src = F.col("__source_file")
+        if rename is not None:
+            old, new = rename
+            src = F.when(src.startswith(old), F.concat(F.lit(new), F.substring(src, len(old) + 1, 1 << 30))).otherwise(src)
+        rows = raw.select(src.alias("source_file"), F.explode("Records").alias("r"))
+        return rows.select(*[F.col(f"r.{f}").alias(f) for f in LANDED_FIELDS], "source_file")
+
+    return transform
+
+
+def load_audit_once(spark: SparkSession, pattern: str, target: str, checkpoint: str, rename: tuple[str, str] | None = None) -> None:
+    """Load landed audit files not loaded before into ``target`` (a rerun adds nothing)."""
+    load_once(spark, pattern, ENVELOPE_SCHEMA, target, checkpoint, landed_records(rename)).awaitTermination()
+
+
+def force_reload_audit(spark: SparkSession, pattern: str, target: str, rename: tuple[str, str] | None = None) -> None:
+    """Reload every landed audit file into ``target``, appending duplicates on purpose."""
+    force_load(spark, pattern, ENVELOPE_SCHEMA, target, landed_records(rename))

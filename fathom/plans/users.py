@@ -17,6 +17,7 @@ from fathom.functions.time import utc_date
 from fathom.operators import changes, quality
 from fathom.operators.stats import attach_scalars
 from fathom.session import run_folder
+from fathom.sinks.files import read_csv_strings, write_single_csv
 from fathom.sources.tables import read_table
 
 #: Columns a change to a user can touch.
@@ -569,7 +570,72 @@ def users_as_json(spark: SparkSession, base: str) -> DataFrame:
     return u.select("user_id", F.to_json(F.struct(*fields)).alias("doc"))
 
 
+#: Columns of the exported user file.
+EXPORT_COLUMNS = ("user_id", "username", "display_name", "organization_name", "user_type_name", "zip", "email", "phone", "deleted")
+
+
+def export_users_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Export the cleansed staging table as exactly one CSV file with a header, read back as text."""
+    path = f"{run_folder(spark, 'user_export')}/users_csv"
+    write_single_csv(cleanse(_t(spark, base, "app_users")), path)
+    return read_csv_strings(spark, path).select(*EXPORT_COLUMNS)
+
+
+#: Columns whose changes make the dimension row 'updated'.
+DIMENSION_TRACKED = (
+    "username", "display_name", "organization_name", "user_type_name", "street", "city", "state", "zip", "safe_zip",
+    "email", "phone", "fax", "referral_source", "referral_type", "software_vendor", "deleted", "deleted_on",
+    "is_internal", "category", "category_rule", "npi", "first_touch", "last_touch", "requests", "real_requests",
+    "relay_requests", "real_per_day", "relay_per_day",
+)
+
+
+def build_dimension(users: DataFrame, identifiers: DataFrame, requests: DataFrame, runs: DataFrame, as_of: date) -> DataFrame:
+    """One reporting row per user: cleansed attributes, flags, category, identifiers, activity and rates."""
+    staged = cleanse(users)
+    states = fill_states(staged).select("user_id", F.col("state").alias("filled_state"))
+    dim = (
+        staged.join(states, "user_id", "left")
+        .withColumn("state", F.col("filled_state"))
+        .drop("filled_state")
+        .withColumn("safe_zip", mask_postal("zip"))
+        .join(internal_flags(users, identifiers).select("user_id", "is_internal"), "user_id", "left")
+        .join(categorise(users, identifiers, requests).withColumnRenamed("rule", "category_rule"), "user_id", "left")
+        .join(user_npis(users, identifiers).select("user_id", "npi"), "user_id", "left")
+        .join(refresh_activity(users, requests, runs), "user_id", "left")
+    )
+    totals = request_totals(requests).withColumnRenamed("creator_user_id", "user_id")
+    rates = daily_rates(requests, as_of).select(F.col("creator_user_id").alias("user_id"), "real_per_day", "relay_per_day")
+    return dim.join(totals, "user_id", "left").join(rates, "user_id", "left")
+
+
+def refresh_dimension(current: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """Merge a freshly built dimension into the current one: update changed rows, insert new, keep the rest."""
+    if current is None:
+        current = fresh.limit(0)
+    return changes.upsert_changed(current, fresh, ["user_id"], DIMENSION_TRACKED, blank_is_null=())
+
+
+def refresh_user_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """Nightly rebuild of the reporting user dimension, merged so that only changed rows are rewritten.
+
+    Stages and cleanses users, fills states from zip prefixes, flags internal accounts, assigns
+    categories, attaches provider numbers, refreshes activity from the resume mark, adds request
+    totals and daily rates, and merges the result into the stored dimension (empty on the first
+    run).  The next state is written to a new path and read back with an action per user.
+    """
+    fresh = build_dimension(
+        _t(spark, base, "app_users"), _t(spark, base, "user_identifiers"), _t(spark, base, "user_requests"),
+        _t(spark, base, "refresh_runs"), RATES_AS_OF,
+    )
+    path = f"{run_folder(spark, 'user_dimension')}/dimension"
+    refresh_dimension(None, fresh).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 JOBS = (
+    "export_users_csv",
+    "refresh_user_dimension",
     "cleanse_users",
     "masked_postal_codes",
     "apply_user_changes",
