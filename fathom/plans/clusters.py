@@ -20,7 +20,7 @@ from fathom.operators.changes import AmbiguousMatchError, upsert
 from fathom.operators.joins import pair_counts
 from fathom.operators.rows import comparable, distinct_rows, duplicate_groups, keep_latest, restore
 from fathom.operators.sessions import session_elapsed, sessionize
-from fathom.operators.stats import attach_scalars
+from fathom.operators.stats import attach_scalars, describe
 from fathom.session import run_folder
 from fathom.sinks.files import append_evolving, compact, read_evolving, write_partitioned, zorder_rewrite
 from fathom.sources.tables import read_table
@@ -391,6 +391,11 @@ def distinct_cluster_configs(spark: SparkSession, base: str) -> DataFrame:
     return cluster_configs(_snapshots(spark, base))
 
 
+def snapshot_worker_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles of fixed worker counts per node type."""
+    return describe(_snapshots(spark, base), ["node_type_id"], "num_workers")
+
+
 def worker_brush_counts(spark: SparkSession, base: str) -> DataFrame:
     """Snapshot counts per state inside the worker and executor selection."""
     return brush_counts(_snapshots(spark, base))
@@ -425,6 +430,7 @@ JOBS = (
     "slim_cluster_attributes",
     "distinct_cluster_configs",
     "worker_brush_counts",
+    "snapshot_worker_summary",
     "cluster_events_for_window",
 )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fathom.functions.strings import default_blank, digits_only, mask_postal
 from fathom.functions.time import utc_date
-from fathom.operators import changes, quality
+from fathom.operators import changes, quality, stats, windows
 from fathom.operators.stats import attach_scalars
 from fathom.session import run_folder
 from fathom.sinks.files import read_csv_strings, write_single_csv
@@ -523,6 +523,40 @@ def cumulative_daily_requests(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def smoothed_daily_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Daily distinct requests from the first to the last date (0 on empty days), Savitzky-Golay smoothed (53 points, cubic)."""
+    daily = daily_requests(_t(spark, base, "user_requests")).select("request_date", "requests")
+    span = daily.agg(F.min("request_date").alias("lo"), F.max("request_date").alias("hi"))
+    dates = span.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("request_date"), "lo")
+    series = dates.join(daily, "request_date", "left").select(
+        "request_date", F.datediff("request_date", "lo").alias("i"), F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests")
+    )
+    smoothed = windows.savgol_smooth(series, "i", "requests", 53, 3)
+    return smoothed.select("request_date", "requests", "smoothed")
+
+
+#: Per-creator features compared by :func:`request_feature_correlation`.
+REQUEST_FEATURES = ("requests", "real_requests", "relay_requests", "active_days", "drugs")
+
+
+def request_feature_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of per-creator request features."""
+    real = F.coalesce(F.col("is_real"), F.lit(False))
+    per = (
+        unique_requests(_t(spark, base, "user_requests"))
+        .filter(F.col("creator_user_id").isNotNull())
+        .groupBy("creator_user_id")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(real).alias("real_requests"),
+            F.count_if(real & is_relay()).alias("relay_requests"),
+            F.count_distinct(utc_date("created_at")).alias("active_days"),
+            F.count_distinct("drug_name").alias("drugs"),
+        )
+    )
+    return stats.correlation_matrix(per, list(REQUEST_FEATURES))
+
+
 def tiered_request_rates(spark: SparkSession, base: str) -> DataFrame:
     """Tiered rate times amount, summed per revenue source."""
     return tiered_rates(_t(spark, base, "user_requests"))
@@ -657,6 +691,8 @@ JOBS = (
     "user_daily_request_rate",
     "cumulative_daily_requests",
     "tiered_request_rates",
+    "smoothed_daily_requests",
+    "request_feature_correlation",
     "purge_cancelled_requests",
     "add_run_column",
     "request_generated_columns",
