@@ -22,6 +22,19 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn("__one", F.lit(1)).join(F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on group keys where NULL matches NULL (a NULL group is a group of its own)."""
+    keys = list(keys)
+    if not keys:
+        return attach_scalars(left, right)
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def exact_quantiles(
     df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], name: str = "quantiles"
 ) -> DataFrame:
@@ -78,7 +91,7 @@ def distribution_profile(
     m = m.withColumn("skewness", F.when(F.col("std") != 0, F.col("skewness"))).withColumn(
         "excess_kurtosis", F.when(F.col("std") != 0, F.col("excess_kurtosis"))
     )
-    return m.join(exact_quantiles(df, by, value, probs), list(by), "left")
+    return join_on_keys(m, exact_quantiles(df, by, value, probs), by)
 
 
 def approx_quantiles(
@@ -103,7 +116,7 @@ def describe(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
         F.max(v).alias("max"),
     )
     q = exact_quantiles(df, by, value, (0.25, 0.5, 0.75), "__q")
-    out = stats.join(q, list(by), "left")
+    out = join_on_keys(stats, q, by)
     return out.select(
         *by,
         "count",
