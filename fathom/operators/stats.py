@@ -212,12 +212,14 @@ def histogram_distribution(hist: DataFrame, probs: Sequence[float] = (0.25, 0.5,
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, one row per pair (x, y, r).
 
-    One aggregate computes every pair; the diagonal is 1 unless the column is constant or empty.
+    One aggregate computes every pair (population covariance over the product of deviations, which
+    is NULL instead of an error for a constant column); the diagonal is 1 unless the column is
+    constant or empty.
     """
     aggs = []
     for i, a in enumerate(cols):
         for b in cols[i + 1 :]:
-            aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}|{b}"))
+            aggs.append(F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}|{b}|cov"))
         aggs.append(F.stddev_pop(F.col(a).cast("double")).alias(f"{a}|sd"))
     row = df.agg(*aggs)
     entries = []
@@ -227,7 +229,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 r = F.when(F.col(f"`{a}|sd`") > 0, F.lit(1.0))
             else:
                 key = f"{a}|{b}" if cols.index(a) < cols.index(b) else f"{b}|{a}"
-                r = F.col(f"`{key}`")
+                r = F.try_divide(F.col(f"`{key}|cov`"), F.col(f"`{a}|sd`") * F.col(f"`{b}|sd`"))
             entries.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.cast("double").alias("r")))
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.x", "e.y", "e.r")
 
