@@ -22,7 +22,10 @@ def tail_table(spark: SparkSession, path: str, schema: str, max_files: int | Non
 
 def watch_files(spark: SparkSession, root: str, glob: str = "*", max_files: int | None = None) -> DataFrame:
     """Stream of arriving file metadata (path, modification time, length); content is never read."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = (
+        spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(root).select("path", F.col("modificationTime").alias("modification_time"), "length")
