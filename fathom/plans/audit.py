@@ -180,6 +180,13 @@ def audit_load_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return reconcile(spark.read.parquet(path), _files(spark, base))
 
 
+def audit_load_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Load the flat audit table and report its total rows and distinct source files."""
+    path = f"{run_folder(spark, 'audit_load_totals')}/audit_log"
+    audit_records(spark, base).write.mode("overwrite").parquet(path)
+    return load_totals(spark.read.parquet(path))
+
+
 def audit_file_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Delivered files with size, time, path segments and delivery lag."""
     return file_inventory(_files(spark, base))
@@ -259,6 +266,7 @@ def replicate_landing_files(spark: SparkSession, base: str, copies: int = 50) ->
 
 JOBS = (
     "audit_load_reconciliation",
+    "audit_load_totals",
     "audit_file_inventory",
     "audit_duplicate_event_ids",
     "audit_error_share",

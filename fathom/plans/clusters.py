@@ -335,6 +335,23 @@ def time_to_first_event_by_type(spark: SparkSession, base: str) -> DataFrame:
     return first_event_timing(first)
 
 
+def session_spans(rows: DataFrame) -> DataFrame:
+    """Per session: cluster, host, start marker time, last event time, events and whole seconds covered."""
+    return rows.groupBy("session_id").agg(
+        F.first("cluster_id").alias("cluster_id"),
+        F.min("host").alias("host"),
+        F.min("session_start").alias("session_start"),
+        F.max("event_time").alias("last_event"),
+        F.count(F.lit(1)).alias("events"),
+        F.max("seconds_elapsed").alias("span_seconds"),
+    )
+
+
+def cluster_session_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Start, last event, event count and length of every cluster session."""
+    return session_spans(session_rows(clean_cluster_events(spark, base)))
+
+
 def milestone_overview(spark: SparkSession, base: str) -> DataFrame:
     """Headline counts of the sessionized event rows."""
     rows = session_rows(clean_cluster_events(spark, base))
@@ -419,6 +436,7 @@ JOBS = (
     "session_milestones",
     "time_to_first_event_by_type",
     "milestone_overview",
+    "cluster_session_summary",
     "host_event_summary",
     "repeated_cluster_events",
     "cluster_activity_span",
