@@ -41,8 +41,11 @@ def sessionize(
         "__marker", F.coalesce(is_start, F.lit(False)).cast("int")
     )
     marker_ts = F.when(F.col("__marker") == 1, F.col(ts))
+    # One shuffle of the rows by (entity, bucket); both the bucket totals and the bucket-local
+    # running values read this same exchange, so the input is computed and moved once.
+    parted = marked.repartition(key, "__bucket")
 
-    per_bucket = marked.groupBy(key, "__bucket").agg(
+    per_bucket = parted.groupBy(key, "__bucket").agg(
         F.sum("__marker").alias("__bucket_markers"), F.max(marker_ts).alias("__bucket_last")
     )
     earlier = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -54,11 +57,14 @@ def sessionize(
     )
 
     local = Window.partitionBy(key, "__bucket").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = parted.withColumn("__local_markers", F.sum("__marker").over(local)).withColumn(
+        "__local_last", F.max(marker_ts).over(local)
+    )
     return (
-        marked.join(offsets, [key, "__bucket"], "inner")
-        .withColumn(number, (F.col("__prior_markers") + F.sum("__marker").over(local)).cast("bigint"))
-        .withColumn(start, F.coalesce(F.max(marker_ts).over(local), F.col("__prior_last")))
-        .drop("__bucket", "__marker", "__prior_markers", "__prior_last")
+        running.join(offsets, [key, "__bucket"], "inner")
+        .withColumn(number, (F.col("__prior_markers") + F.col("__local_markers")).cast("bigint"))
+        .withColumn(start, F.coalesce(F.col("__local_last"), F.col("__prior_last")))
+        .drop("__bucket", "__marker", "__prior_markers", "__prior_last", "__local_markers", "__local_last")
     )
 
 
