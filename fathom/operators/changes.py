@@ -185,36 +185,30 @@ def assign_identity(
     order: Sequence[str],
     name: str = "key",
     start: int = 1,
-    buckets: int = 64,
+    rows_per_range: int = 2_000_000,
 ) -> DataFrame:
-    """Gapless keys ``start, start + 1, ...`` in ``order``, the same under any partitioning.
+    """Gapless keys ``start, start + 1, ...`` in ``order`` (a total order), the same under any partitioning.
 
-    The first order column is cut into value ranges from approximate quantiles (a bounded list of
-    boundaries), each range counts its rows, a running sum over the few range counts gives each
-    range's offset, and rows are numbered within their range.  No window spans the whole table.
+    Rows are range-partitioned on ``order`` and sorted within each range, so a row's key is its
+    range's offset plus its position in the range.  Offsets come from a running sum over the range
+    counts (one row per range, broadcast).  The position is read from the row id Spark assigns
+    right after the sort, so no second shuffle and no window over the whole table is needed.
+    Range boundaries do not change the result: any contiguous ranges give the global rank.
     """
-    first = order[0]
-    num = F.col(first)
-    dtype = dict(df.dtypes)[first]
-    if dtype.startswith("timestamp"):
-        num = F.unix_micros(F.col(first))
-    elif dtype == "date":
-        num = F.unix_date(F.col(first))
-    keyed = df.withColumn("__v", num.cast("double"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(b for b in keyed.approxQuantile("__v", probs, 0.001) if b is not None))
-    arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    keyed = keyed.withColumn(
-        "__bucket", F.when(F.col("__v").isNull(), F.lit(-1)).otherwise(F.size(F.filter(arr, lambda b: b < F.col("__v"))))
+    total = df.count()
+    ranges = max(1, -(-total // rows_per_range))
+    ranged = df.repartitionByRange(ranges, *[F.col(c).asc_nulls_first() for c in order]).sortWithinPartitions(
+        *[F.col(c).asc_nulls_first() for c in order]
     )
-    counts = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__cnt"))
-    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__bucket", F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    out = keyed.join(F.broadcast(offsets), "__bucket").withColumn(
-        name, (F.lit(start) + F.col("__offset") + F.row_number().over(within) - 1).cast("bigint")
+    numbered = ranged.withColumn("__rid", F.monotonically_increasing_id()).withColumn("__range", F.spark_partition_id())
+    counts = numbered.groupBy("__range").agg(F.count(F.lit(1)).alias("__cnt"))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__range", F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"))
+    position = F.col("__rid") - F.shiftleft(F.col("__range").cast("long"), 33)
+    out = numbered.join(F.broadcast(offsets), "__range").withColumn(
+        name, (F.lit(start) + F.col("__offset") + position).cast("bigint")
     )
-    return out.drop("__v", "__bucket", "__offset")
+    return out.drop("__rid", "__range", "__offset")
 
 
 def snapshot_as_of(history: DataFrame, version_col: str, as_of) -> DataFrame:

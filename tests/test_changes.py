@@ -59,8 +59,8 @@ def test_add_column_position(spark):
 
 def test_assign_identity_is_gapless_and_partition_independent(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k"))
-    a = {r.k: r.key for r in changes.assign_identity(df.repartition(13), ["k"], "key", start=1).collect()}
-    b = {r.k: r.key for r in changes.assign_identity(df.coalesce(1), ["k"], "key", start=1).collect()}
+    a = {r.k: r.key for r in changes.assign_identity(df.repartition(13), ["k"], "key", start=1, rows_per_range=700).collect()}
+    b = {r.k: r.key for r in changes.assign_identity(df.coalesce(1), ["k"], "key", start=1, rows_per_range=3000).collect()}
     assert a == b
     assert sorted(a.values()) == list(range(1, 5001))
     assert [a[k] for k in sorted(a)] == list(range(1, 5001))
