@@ -55,10 +55,12 @@ def restore(name: str, dtype: T.DataType) -> Column:
 def keep_latest(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Every row whose ``order`` value is the greatest among rows of its key (ties all survive).
 
-    NULL key values compare equal.  One shuffle on the keys; the window keeps rows whole.
+    NULL key values compare equal.  One shuffle on the keys.  A rank filter lets Spark put a
+    partial per-key limit in front of the shuffle, so older copies that share a map task with a
+    newer one are dropped before they move.
     """
-    w = Window.partitionBy(*keys)
-    return df.withColumn("__max", F.max(order).over(w)).filter(F.col(order) == F.col("__max")).drop("__max")
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    return df.withColumn("__rank", F.rank().over(w)).filter(F.col("__rank") == 1).drop("__rank")
 
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
