@@ -241,3 +241,8 @@ def refresh_first_last(
     return j.withColumn(first, F.coalesce(F.col(first), F.col("__min"))).withColumn(
         last, F.coalesce(F.col("__max"), F.col(last))
     ).drop("__min", "__max")
+
+
+def generated_columns(df: DataFrame, exprs: Mapping[str, tuple[Column, str]]) -> DataFrame:
+    """Store derived values with explicit types, e.g. {"total": (qty * price, "decimal(15,4)")}."""
+    return df.withColumns({name: expr.cast(dtype) for name, (expr, dtype) in exprs.items()})

@@ -52,3 +52,16 @@ def pair_counts(left: DataFrame, right: DataFrame, key: str, by: Sequence[str] =
     lc = left.groupBy(key, *by).agg(F.count(F.lit(1)).alias("__l"))
     rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("__r"))
     return lc.join(rc, key).groupBy(*by).agg(F.sum(F.col("__l") * F.col("__r")).cast("bigint").alias("pairs"))
+
+
+def adaptive_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join left to adaptive execution: with ``spark.sql.adaptive.skewJoin.enabled`` Spark splits
+    skewed partitions at run time and coalesces small ones; the result equals the plain join."""
+    return left.join(right, list(on), how)
+
+
+ADAPTIVE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}

@@ -96,3 +96,37 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None, count_as: st
         out = keyed.distinct()
         extra = []
     return out.select(*[restore(c, df.schema[c].dataType).alias(c) for c in cols], *extra)
+
+
+def map_to_columns(df: DataFrame, col: str, keys: Sequence[str] | None = None, max_keys: int = 1000, keep: Sequence[str] = ()) -> DataFrame:
+    """One nullable column per map key; keys are discovered (bounded) when not given.
+
+    Discovery collects the distinct keys, refusing more than ``max_keys`` so a data-dependent
+    schema cannot grow without limit.
+    """
+    if keys is None:
+        found = df.select(F.explode(F.map_keys(col)).alias("k")).distinct().limit(max_keys + 1).collect()
+        if len(found) > max_keys:
+            raise ValueError(f"more than {max_keys} distinct keys in {col}; pass the keys explicitly")
+        keys = sorted(r.k for r in found)
+    return df.select(*keep, *[F.try_element_at(col, F.lit(k)).alias(k) for k in keys])
+
+
+def value_counts(df: DataFrame, cols: Sequence[str | Column], name: str = "count") -> DataFrame:
+    """Rows per value (or value combination), largest first."""
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name)).orderBy(F.col(name).desc())
+
+
+def flag_by_rules(df: DataFrame, rules: dict[str, Column], exemptions: dict[str, Column] | None = None, name: str = "flag") -> DataFrame:
+    """0/1 flag when any rule holds (NULL counts as not holding); an exemption disables its rule for a row."""
+    exemptions = exemptions or {}
+    hits = []
+    for rule, pred in rules.items():
+        ok = F.coalesce(pred, F.lit(False))
+        if rule in exemptions:
+            ok = ok & ~F.coalesce(exemptions[rule], F.lit(False))
+        hits.append(ok.cast("int"))
+    total = hits[0]
+    for h in hits[1:]:
+        total = total + h
+    return df.withColumn(name, (total > 0).cast("int")).withColumn(f"{name}_rules_hit", total)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.functions.binary import content_digest, data_uri, detect_mime
@@ -10,6 +10,7 @@ from fathom.functions.strings import format_percent
 from fathom.functions.time import utc_date
 from fathom.operators.stats import attach_scalars
 from fathom.session import run_folder
+from fathom.sinks.tables import audited_write, write_blobs
 from fathom.sources.tables import OPERATIONAL_TABLES, read_table
 
 _W = "[A-Za-z0-9_]"
@@ -113,10 +114,8 @@ def detect_file_types(spark: SparkSession, base: str) -> DataFrame:
 def script_blobs(spark: SparkSession, base: str) -> DataFrame:
     """Store scripts as binary values in one uncompressed table and read it back."""
     path = f"{run_folder(spark, 'script_blobs')}/blobs"
-    blobs = _scripts(spark, base).select(
-        "path", F.col("content").cast("binary").alias("content"), F.octet_length("content").cast("bigint").alias("length")
-    )
-    blobs.write.option("compression", "none").mode("overwrite").parquet(path)
+    blobs = _scripts(spark, base).select("path", "content", F.octet_length("content").cast("bigint").alias("length"))
+    write_blobs(blobs, path)
     return spark.read.parquet(path)
 
 
@@ -143,23 +142,6 @@ def conversion_daily_files(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def audited_write(spark: SparkSession, df: DataFrame, path: str, log_path: str, tags: dict[str, str]) -> DataFrame:
-    """Write ``df`` to ``path`` and append one log row: operation, rows and files written, tags.
-
-    Rows are counted by an observation on the write itself, so the data is scanned once.
-    """
-    obs = Observation("audited_write")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    rows = obs.get["rows"]
-    files = len(spark.read.parquet(path).inputFiles())
-    entry = spark.createDataFrame(
-        [("WRITE", int(rows), int(files), dict(tags))],
-        "operation string, rows_written bigint, files_written bigint, tags map<string,string>",
-    )
-    entry.write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path)
-
-
 #: Caller tags recorded by :func:`audited_results_write`.
 RESULT_WRITE_TAGS = {"source": "conversion_results", "run": "1"}
 
