@@ -42,7 +42,8 @@ def extract_file_metadata(files: DataFrame, reader: Callable[[str, bytes], list[
                     for rec in reader(path, bytes(content)):
                         rows.append({"path": path, **{f.name: rec.get(f.name) for f in schema.fields}, "error": None})
                 except Exception as err:
-                    rows.append({"path": path, "error": f"{type(err).__name__}: {err}"})
-            yield pd.DataFrame(rows, columns=[f.name for f in out.fields])
+                    rows.append({"path": path, **{f.name: None for f in schema.fields}, "error": f"{type(err).__name__}: {err}"})
+            if rows:
+                yield pd.DataFrame(rows, columns=[f.name for f in out.fields])
 
     return files.select("path", "content").mapInPandas(run, out)

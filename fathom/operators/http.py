@@ -59,6 +59,7 @@ def enrich_http(
                     out.append((key, url, int(status), body, None))
                 except Exception as err:
                     out.append((key, url, None, None, f"{type(err).__name__}: {err}"))
-            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+            if out:
+                yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     return df.select(id_col).mapInPandas(call, schema)

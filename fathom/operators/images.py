@@ -112,7 +112,8 @@ def extract_patches(tiles: DataFrame, values: str, side: int, size: int, starts:
                         row = {k: getattr(rec, k) for k in keep}
                         row.update(patch=n, row_start=r, col_start=c, values=tile[r : r + size, c : c + size].ravel().tolist())
                         out.append(row)
-            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+            if out:
+                yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     return kept.mapInPandas(cut, schema)
 

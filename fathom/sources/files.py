@@ -88,8 +88,9 @@ def fetch_children(
                     for child in children[:cap] if cap else children:
                         rows.append({id_col: pid, **{f.name: child.get(f.name) for f in schema.fields}, "error": None})
                 except Exception as err:
-                    rows.append({id_col: pid, "error": f"{type(err).__name__}: {err}"})
-            yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
+                    rows.append({id_col: pid, **{f.name: None for f in schema.fields}, "error": f"{type(err).__name__}: {err}"})
+            if rows:
+                yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
 
     return parents.select(id_col).mapInPandas(run, out_schema)
 

@@ -75,6 +75,7 @@ def read_workbooks(spark: SparkSession, root: str, sheet: str | None = None, glo
                     rows.extend(_cells(path, bytes(content), sheet))
                 except Exception as err:
                     rows.append((path, None, None, None, None, None, f"{type(err).__name__}: {err}"))
-            yield pd.DataFrame(rows, columns=[f.name for f in CELLS_SCHEMA.fields])
+            if rows:
+                yield pd.DataFrame(rows, columns=[f.name for f in CELLS_SCHEMA.fields])
 
     return files.select("path", "content").mapInPandas(parse, CELLS_SCHEMA)
