@@ -242,7 +242,8 @@ def zip_state_lookup(staged: DataFrame) -> DataFrame:
 
 def fill_states(staged: DataFrame) -> DataFrame:
     """State from the zip-prefix lookup where the prefix is known, else the cleansed state."""
-    lookup = zip_state_lookup(staged)
+    # At most one row per three-character prefix, so the lookup is small by construction.
+    lookup = F.broadcast(zip_state_lookup(staged))
     j = staged.select("user_id", "zip", F.col("state").alias("old")).join(
         lookup, F.substring(F.col("zip"), 1, 3) == lookup["prefix"], "left"
     )
