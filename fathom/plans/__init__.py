@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """DuckDB SQL stating what job ``name`` returns, over views named like the tables."""
     return resources.files("fathom.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Names of the jobs that have a SQL statement of their result."""
     folder = resources.files("fathom.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fathom.plans import reference_sql, reference_sql_names
+from fathom.plans import result_sql, result_sql_names
 from fathom.plans.catalog import jobs
 from tests.oracle import assert_same, duck
 
@@ -14,7 +14,7 @@ def con(sf001):
     return duck(sf001)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", result_sql_names())
 def test_matches_sql(spark, sf001, con, name):
     df = jobs()[name](spark, sf001)
-    assert_same(df, con, reference_sql(name))
+    assert_same(df, con, result_sql(name))
