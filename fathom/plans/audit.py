@@ -202,6 +202,13 @@ def audit_error_share(spark: SparkSession, base: str) -> DataFrame:
     return error_share(audit_records(spark, base))
 
 
+def audit_error_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Daily calls, failed calls and failure percentage per event source (records with a parsed time)."""
+    r = audit_records(spark, base).filter(F.col("event_ts").isNotNull())
+    out = r.groupBy("eventSource", "event_date").agg(F.count(F.lit(1)).alias("calls"), F.count("errorCode").alias("errors"))
+    return out.withColumn("error_pct", F.lit(100.0) * F.col("errors") / F.col("calls"))
+
+
 def top_callers(spark: SparkSession, base: str) -> DataFrame:
     """The ten identities making the most calls."""
     return top_callers_of(audit_records(spark, base))
@@ -270,6 +277,7 @@ JOBS = (
     "audit_file_inventory",
     "audit_duplicate_event_ids",
     "audit_error_share",
+    "audit_error_trend",
     "top_callers",
     "assume_role_graph",
     "audit_cumulative_daily_calls",

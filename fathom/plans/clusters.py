@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.json import drop_json_keys
@@ -352,6 +352,33 @@ def cluster_session_summary(spark: SparkSession, base: str) -> DataFrame:
     return session_spans(session_rows(clean_cluster_events(spark, base)))
 
 
+def idle_gaps(rows: DataFrame, stop_type: str = "TERMINATED") -> DataFrame:
+    """Per session that ends with a stop event: seconds from its last stop to the next session's start.
+
+    Sessions are first reduced to one row each, so the ordering window runs over sessions, not events.
+    """
+    per = rows.groupBy("cluster_id", "session_number").agg(
+        F.min("session_start").alias("session_start"),
+        F.max(F.when(F.col("type") == stop_type, F.col("event_time"))).alias("stopped_at"),
+    )
+    w = Window.partitionBy("cluster_id").orderBy("session_number")
+    nxt = per.withColumn("next_start", F.lead("session_start").over(w))
+    gaps = nxt.filter(F.col("stopped_at").isNotNull() & F.col("next_start").isNotNull())
+    secs = F.floor((F.unix_micros("next_start") - F.unix_micros("stopped_at")) / F.lit(1_000_000)).cast("bigint")
+    return gaps.select(
+        "cluster_id",
+        F.concat_ws("_", "cluster_id", F.col("session_number").cast("string")).alias("session_id"),
+        "stopped_at",
+        "next_start",
+        secs.alias("idle_seconds"),
+    )
+
+
+def cluster_idle_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Idle time between a cluster's termination and its next start, per session."""
+    return idle_gaps(session_rows(clean_cluster_events(spark, base)))
+
+
 def milestone_overview(spark: SparkSession, base: str) -> DataFrame:
     """Headline counts of the sessionized event rows."""
     rows = session_rows(clean_cluster_events(spark, base))
@@ -437,6 +464,7 @@ JOBS = (
     "time_to_first_event_by_type",
     "milestone_overview",
     "cluster_session_summary",
+    "cluster_idle_gaps",
     "host_event_summary",
     "repeated_cluster_events",
     "cluster_activity_span",
