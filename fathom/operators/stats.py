@@ -35,16 +35,49 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str], cols: Sequence[str], totals: bool = False) -> DataFrame:
+    """Running sums of ``cols`` in ``order`` within each ``by`` group, without one task per group.
+
+    Rows are range-partitioned on (group, order), so a long group is spread over several ranges.
+    Each (range, group) piece sums locally; a running sum over the few pieces of a group gives each
+    piece its offset, which is joined back (one row per piece).  Adds ``<col>_running`` columns and,
+    with ``totals``, ``<col>_total`` per group.  Ties in ``order`` are summed row by row.
+    """
+    by, order = list(by), list(order)
+    keys = [*by, *order]
+    ranged = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in keys]).withColumn("__p", F.spark_partition_id())
+    local = Window.partitionBy("__p", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = ranged.groupBy("__p", *by).agg(*[F.sum(c).alias(f"__piece_{c}") for c in cols])
+    before = Window.partitionBy(*by).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
+    offsets = pieces.select(
+        "__p",
+        *by,
+        *[F.coalesce(F.sum(f"__piece_{c}").over(before), F.lit(0)).alias(f"__offset_{c}") for c in cols],
+        *([F.sum(f"__piece_{c}").over(whole).alias(f"{c}_total") for c in cols] if totals else []),
+    )
+    cond = F.col("l.__p") == F.col("r.__p")
+    for k in by:
+        cond = cond & F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
+    with_local = ranged
+    for c in cols:
+        with_local = with_local.withColumn(f"__local_{c}", F.sum(c).over(local))
+    joined = with_local.alias("l").join(offsets.alias("r"), cond)
+    return joined.select(
+        *[F.col(f"l.{c}").alias(c) for c in df.columns],
+        *[(F.col(f"r.__offset_{c}") + F.col(f"l.__local_{c}")).alias(f"{c}_running") for c in cols],
+        *([F.col(f"r.{c}_total").alias(f"{c}_total") for c in cols] if totals else []),
+    )
+
+
 def exact_quantiles(
     df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], name: str = "quantiles"
 ) -> DataFrame:
     """Per group, the array of linearly interpolated quantiles in ``probs`` order (NULL values skipped)."""
     by = list(by)
     counted = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__c"))
-    ordered = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*by)
-    ranked = counted.withColumn("__hi", F.sum("__c").over(ordered)).withColumn("__n", F.sum("__c").over(whole))
-    ranked = ranked.withColumn("__lo", F.col("__hi") - F.col("__c"))
+    ranked = running_sums(counted, by, [value], ["__c"], totals=True)
+    ranked = ranked.withColumnsRenamed({"__c_running": "__hi", "__c_total": "__n"}).withColumn("__lo", F.col("__hi") - F.col("__c"))
     targets = []
     for i, p in enumerate(probs):
         h = F.lit(float(p)) * (F.col("__n") - 1)

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathom.operators.stats import running_sums
 
-def running_total(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[str], suffix: str = "_running") -> DataFrame:
-    """Cumulative sums of ``cols`` within each ``by`` group in ``order`` (ties summed row by row)."""
-    w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    out = df
-    for c in cols:
-        out = out.withColumn(f"{c}{suffix}", F.sum(c).over(w))
-    return out
+
+def running_total(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[str]) -> DataFrame:
+    """Cumulative sums ``<col>_running`` of ``cols`` within each ``by`` group in ``order``.
+
+    A long series (or no ``by`` at all) is split into ranges with offsets, never one ordered task.
+    """
+    return running_sums(df, by, [order], cols)
 
 
 def savgol_weights(window: int, degree: int) -> np.ndarray:

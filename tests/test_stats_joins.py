@@ -60,3 +60,17 @@ def test_pair_counts_equal_join_size(spark):
     got = {r.host: r.pairs for r in joins.pair_counts(left, right, "k", ["host"]).collect()}
     expected = {r.host: r["count"] for r in left.join(right, "k").groupBy("host").count().collect()}
     assert got == expected
+
+
+def test_running_total_over_one_long_series(spark):
+    from fathom.operators.windows import running_total
+
+    df = spark.range(0, 3000).select(F.col("id").alias("t"), (F.col("id") % 7).alias("v"), F.lit(None).cast("string").alias("g"))
+    got = {r.t: r.v_running for r in running_total(df, [], "t", ["v"]).collect()}
+    acc, want = 0, {}
+    for t in range(3000):
+        acc += t % 7
+        want[t] = acc
+    assert got == want
+    grouped = running_total(df.withColumn("g", (F.col("t") % 2).cast("string")), ["g"], "t", ["v"]).collect()
+    assert max(r.v_running for r in grouped if r.g == "0") == sum(t % 7 for t in range(0, 3000, 2))
