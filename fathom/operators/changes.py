@@ -25,12 +25,14 @@ def require_unique(df: DataFrame, keys: Sequence[str], what: str = "source") ->
         raise AmbiguousMatchError(f"{what} holds several rows for key {dup[0].asDict()}")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], source_keys: DataFrame | None = None) -> DataFrame:
     """Source rows replace target rows with the same key; new keys are inserted.
 
-    A left-anti join keeps the untouched target rows; the source is appended whole.
+    A left-anti join keeps the untouched target rows; the source is appended whole.  Callers that
+    can list the source keys more cheaply than by scanning the source pass them as ``source_keys``.
     """
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
+    keys_df = source.select(*keys) if source_keys is None else source_keys.select(*keys)
+    kept = target.join(keys_df, list(keys), "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 

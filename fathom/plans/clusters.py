@@ -21,7 +21,7 @@ from fathom.operators.joins import pair_counts
 from fathom.operators.rows import comparable, distinct_rows, duplicate_groups, keep_latest, restore
 from fathom.operators.sessions import session_elapsed, sessionize
 from fathom.operators.stats import attach_scalars, describe
-from fathom.session import run_folder
+from fathom.session import cut_lineage, run_folder
 from fathom.sinks.files import append_evolving, compact, read_evolving, write_partitioned, zorder_rewrite
 from fathom.sources.tables import read_table
 
@@ -322,15 +322,18 @@ def session_milestones(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_milestones_lazy(spark: SparkSession, base: str) -> DataFrame:
-    """The milestone table as one lazy plan (no intermediate tables)."""
-    clean = clean_cluster_events(spark, base)
-    return milestones(session_rows(clean), latest_cluster_attributes(spark, base))
+    """The milestone table without writing tables (the clean events are checkpointed once)."""
+    return milestones(session_rows(_checkpointed_clean(spark, base)), latest_cluster_attributes(spark, base))
+
+
+def _checkpointed_clean(spark: SparkSession, base: str) -> DataFrame:
+    """Clean events stored once in the checkpoint folder: sessionizing reads them twice."""
+    return cut_lineage(clean_cluster_events(spark, base))
 
 
 def time_to_first_event_by_type(spark: SparkSession, base: str) -> DataFrame:
     """Sessions, total, maximum and mean seconds from session start to each type's first event."""
-    clean = clean_cluster_events(spark, base)
-    rows = session_rows(clean)
+    rows = session_rows(_checkpointed_clean(spark, base))
     first = rows.groupBy("session_id", "type").agg(F.min("seconds_elapsed").alias("seconds_elapsed"))
     return first_event_timing(first)
 
@@ -349,7 +352,7 @@ def session_spans(rows: DataFrame) -> DataFrame:
 
 def cluster_session_summary(spark: SparkSession, base: str) -> DataFrame:
     """Start, last event, event count and length of every cluster session."""
-    return session_spans(session_rows(clean_cluster_events(spark, base)))
+    return session_spans(session_rows(_checkpointed_clean(spark, base)))
 
 
 def idle_gaps(rows: DataFrame, stop_type: str = "TERMINATED") -> DataFrame:
@@ -376,12 +379,12 @@ def idle_gaps(rows: DataFrame, stop_type: str = "TERMINATED") -> DataFrame:
 
 def cluster_idle_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Idle time between a cluster's termination and its next start, per session."""
-    return idle_gaps(session_rows(clean_cluster_events(spark, base)))
+    return idle_gaps(session_rows(_checkpointed_clean(spark, base)))
 
 
 def milestone_overview(spark: SparkSession, base: str) -> DataFrame:
     """Headline counts of the sessionized event rows."""
-    rows = session_rows(clean_cluster_events(spark, base))
+    rows = session_rows(_checkpointed_clean(spark, base))
     return overview(rows, latest_cluster_attributes(spark, base))
 
 
