@@ -195,3 +195,22 @@ def test_plan_hides_no_python_in_relational_jobs(spark, sf001):
     for job in (clusters.session_milestones_lazy, users.user_category, audit.audit_error_share):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_wide_self_merge_replaces_every_row(spark, sf0001):
+    from fathom.operators import generators
+
+    n = read_table(spark, sf0001, "lineitem").count()
+    merged = synthetic.wide_self_merge(spark, sf0001)
+    assert merged.count() == n and len(merged.columns) == 181
+    base = generators.wide_table(spark, n, 180, 42).select("id", F.col("d0").alias("d0_before"))
+    diff = merged.join(base, "id").select((F.col("d0") - F.col("d0_before")).alias("delta")).agg(F.min("delta"), F.max("delta")).first()
+    assert abs(diff[0] - 1.0) < 1e-12 and abs(diff[1] - 1.0) < 1e-12
+
+
+def test_regression_label_is_linear_in_informative_features(spark, sf0001):
+    rows = synthetic.regression_table(spark, sf0001).limit(200).collect()
+    X = np.array([[r[f"x{j}"] for j in range(100)] for r in rows])
+    y = np.array([r.label for r in rows])
+    coef, *_ = np.linalg.lstsq(X, y, rcond=None)
+    assert np.allclose(X @ coef, y, atol=1e-6) and np.all(np.abs(coef[10:]) < 1e-6)
