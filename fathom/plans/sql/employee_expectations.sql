@@ -1,6 +1,6 @@
 WITH latest AS (
   SELECT body FROM staff_reports
-  WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.Report_Entry') = 'ARRAY'
+  WHERE status_code = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.Report_Entry') = 'ARRAY', false) ELSE false END
   ORDER BY fetched_at DESC, report_id DESC LIMIT 1
 ), e AS (
   SELECT unnest(from_json(body, '{"Report_Entry":[{"employee_id":"VARCHAR","cost_center":"VARCHAR","preferred_name":"VARCHAR","location":"VARCHAR","hire_date":"VARCHAR"}]}').Report_Entry, recursive := true)
