@@ -73,3 +73,24 @@ def session_elapsed(df: DataFrame, ts: str, start: str, seconds: str = "seconds_
     micros = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(start))
     secs = F.floor(micros / F.lit(1_000_000)).cast("bigint")
     return df.withColumn(seconds, secs).withColumn(text, format_elapsed(F.col(seconds)))
+
+
+def next_time(df: DataFrame, key: str, ts: str, name: str = "next_time", bucket_seconds: int = 86_400) -> DataFrame:
+    """For rows with distinct ``ts`` per ``key``: the next larger ``ts`` of the same key (NULL for the last).
+
+    Within (key, time bucket) a lead gives the next time; the last row of a bucket takes the first
+    time of the key's next non-empty bucket, found by a lead over one row per bucket.  No window
+    holds a whole key.
+    """
+    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000))
+    b = df.filter(F.col(ts).isNotNull()).withColumn("__bucket", bucket)
+    within = Window.partitionBy(key, "__bucket").orderBy(ts)
+    firsts = b.groupBy(key, "__bucket").agg(F.min(ts).alias("__first"))
+    following = Window.partitionBy(key).orderBy("__bucket")
+    next_bucket = firsts.select(key, "__bucket", F.lead("__first").over(following).alias("__next_bucket_first"))
+    return (
+        b.withColumn("__lead", F.lead(ts).over(within))
+        .join(next_bucket, [key, "__bucket"])
+        .withColumn(name, F.coalesce("__lead", "__next_bucket_first"))
+        .drop("__bucket", "__lead", "__next_bucket_first")
+    )

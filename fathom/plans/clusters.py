@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.functions.json import drop_json_keys
@@ -19,7 +19,7 @@ from fathom.functions.time import local_wallclock, utc_date, utc_offset_minutes
 from fathom.operators.changes import AmbiguousMatchError, upsert
 from fathom.operators.joins import pair_counts
 from fathom.operators.rows import comparable, distinct_rows, duplicate_groups, keep_latest, restore
-from fathom.operators.sessions import session_elapsed, sessionize
+from fathom.operators.sessions import next_time, session_elapsed, sessionize
 from fathom.operators.stats import attach_scalars, describe
 from fathom.session import cut_lineage, run_folder
 from fathom.sinks.files import append_evolving, compact, read_evolving, write_partitioned, zorder_rewrite
@@ -358,14 +358,14 @@ def cluster_session_summary(spark: SparkSession, base: str) -> DataFrame:
 def idle_gaps(rows: DataFrame, stop_type: str = "TERMINATED") -> DataFrame:
     """Per session that ends with a stop event: seconds from its last stop to the next session's start.
 
-    Sessions are first reduced to one row each, so the ordering window runs over sessions, not events.
+    Sessions are first reduced to one row each; the next session's start comes from a bucketed
+    lead (sessions of a cluster start at distinct times), so no window holds a whole cluster.
     """
     per = rows.groupBy("cluster_id", "session_number").agg(
         F.min("session_start").alias("session_start"),
         F.max(F.when(F.col("type") == stop_type, F.col("event_time"))).alias("stopped_at"),
     )
-    w = Window.partitionBy("cluster_id").orderBy("session_number")
-    nxt = per.withColumn("next_start", F.lead("session_start").over(w))
+    nxt = next_time(per, "cluster_id", "session_start", "next_start")
     gaps = nxt.filter(F.col("stopped_at").isNotNull() & F.col("next_start").isNotNull())
     secs = F.floor((F.unix_micros("next_start") - F.unix_micros("stopped_at")) / F.lit(1_000_000)).cast("bigint")
     return gaps.select(

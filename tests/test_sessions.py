@@ -48,3 +48,17 @@ def test_matches_plain_window_on_random_histories(spark):
     for bucket in (60, 900, 86_400):
         got = sessionize(ev, "k", "ts", marker, bucket_seconds=bucket)
         assert sorted(((r.k, r.ts, r.type, r.session_number, r.session_start) for r in got.collect()), key=repr) == expected
+
+
+def test_next_time_matches_lead(spark):
+    from fathom.operators.sessions import next_time
+
+    rnd = random.Random(11)
+    rows = [(k, T0 + dt.timedelta(seconds=s)) for k in ["hot"] * 300 + ["a", "b"] * 20 for s in [rnd.randrange(0, 10 ** 6)]]
+    df = spark.createDataFrame(rows, "k string, ts timestamp").dropDuplicates(["k", "ts"])
+    w = Window.partitionBy("k").orderBy("ts")
+    want = sorted((r.k, r.ts, r.n) for r in df.withColumn("n", F.lead("ts").over(w)).collect())
+    for bucket in (3600, 86_400, 10 ** 7):
+        got = sorted((r.k, r.ts, r.next_time) for r in next_time(df, "k", "ts", bucket_seconds=bucket).collect())
+        assert [g[:2] for g in got] == [w_[:2] for w_ in want]
+        assert [g[2] for g in got] == [w_[2] for w_ in want]
