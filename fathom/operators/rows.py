@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fathom.operators.stats import running_sums
+
 
 def comparable(df: DataFrame, name: str) -> Column:
     """A column usable in grouping, DISTINCT and hashing, even when it holds maps.
@@ -69,9 +71,13 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
-def number_events(df: DataFrame, key: str, order: Sequence[Column], name: str = "event_number") -> DataFrame:
-    """Position of each row within its entity's history (1-based)."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+def number_events(df: DataFrame, key: str, order: Sequence[str], name: str = "event_number") -> DataFrame:
+    """Position of each row within its entity's history (1-based; ties numbered in arbitrary order).
+
+    A running count over range pieces, so a long history is numbered by several tasks.
+    """
+    numbered = running_sums(df.withColumn("__one", F.lit(1)), [key], list(order), ["__one"])
+    return numbered.withColumn(name, F.col("__one_running").cast("int")).drop("__one", "__one_running")
 
 
 def duplicate_groups(df: DataFrame, cols: Sequence[str] | None = None, name: str = "copies") -> DataFrame:

@@ -136,8 +136,8 @@ def cumulative_daily_calls(records: DataFrame) -> DataFrame:
     daily = records.filter(F.col("event_ts").isNotNull()).groupBy("recipientAccountId", "event_date").agg(
         F.count(F.lit(1)).alias("calls")
     )
-    w = Window.partitionBy("recipientAccountId").orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("cumulative_calls", F.sum("calls").over(w).cast("bigint"))
+    sums = stats.running_sums(daily, ["recipientAccountId"], ["event_date"], ["calls"])
+    return sums.withColumn("cumulative_calls", F.col("calls_running").cast("bigint")).drop("calls_running")
 
 
 def records_per_file(files: DataFrame) -> DataFrame:

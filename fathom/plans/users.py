@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.functions.strings import default_blank, digits_only, mask_postal
@@ -510,17 +510,17 @@ def user_daily_request_rate(spark: SparkSession, base: str) -> DataFrame:
 def cumulative_daily_requests(spark: SparkSession, base: str) -> DataFrame:
     """Daily request counts with running totals.
 
-    The daily series has one row per date, so its running sum is an ordinary window over a table
-    whose size is bounded by the calendar, not by the requests.
+    The daily series has one row per date; its running sums use range pieces with offsets, like
+    every running total in the library.
     """
     daily = daily_requests(_t(spark, base, "user_requests"))
-    w = Window.orderBy("request_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.select(
+    sums = stats.running_sums(daily, [], ["request_date"], ["requests", "real_requests"])
+    return sums.select(
         "request_date",
         "requests",
         "real_requests",
-        F.sum("requests").over(w).cast("bigint").alias("cumulative_requests"),
-        F.sum("real_requests").over(w).cast("bigint").alias("cumulative_real"),
+        F.col("requests_running").cast("bigint").alias("cumulative_requests"),
+        F.col("real_requests_running").cast("bigint").alias("cumulative_real"),
     )
 
 

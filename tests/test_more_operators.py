@@ -27,7 +27,7 @@ def test_value_counts_first_rows_and_numbers(spark):
     assert [tuple(r) for r in rows.value_counts(df, ["k"]).collect()] == [("a", 3), ("b", 1)]
     first = {r.k: r.t for r in rows.first_per_group(df, ["k"], [F.col("t").asc()]).collect()}
     assert first == {"a": 1, "b": 2}
-    numbered = sorted((r.k, r.t, r.event_number) for r in rows.number_events(df, "k", [F.col("t")]).collect())
+    numbered = sorted((r.k, r.t, r.event_number) for r in rows.number_events(df, "k", ["t"]).collect())
     assert numbered == [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("b", 2, 1)]
 
 
