@@ -455,8 +455,22 @@ WINDOW_STOP = datetime(2026, 3, 15, tzinfo=timezone.utc)
 
 
 def cluster_events_for_window(spark: SparkSession, base: str) -> DataFrame:
-    """Clean events of one workspace host within one week, parameters bound as values."""
-    return events_in_window(spark, clean_cluster_events(spark, base), WINDOW_HOST, WINDOW_START, WINDOW_STOP)
+    """Clean events of one workspace host within one week, parameters bound as values.
+
+    The raw rows are narrowed first on the stored epoch milliseconds (bound values too), which the
+    parquet scan can use to skip row groups; every copy of an event shares its host and time, so
+    cleaning the narrowed rows gives the same result.
+    """
+    raw = spark.sql(
+        "SELECT * FROM {raw} WHERE host = :host AND timestamp >= :start_ms AND timestamp < :stop_ms",
+        args={
+            "host": WINDOW_HOST,
+            "start_ms": int(WINDOW_START.timestamp() * 1000),
+            "stop_ms": int(WINDOW_STOP.timestamp() * 1000),
+        },
+        raw=_raw(spark, base),
+    )
+    return events_in_window(spark, clean_events(raw), WINDOW_HOST, WINDOW_START, WINDOW_STOP)
 
 
 #: Jobs of this module, by name.
