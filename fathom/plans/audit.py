@@ -6,6 +6,8 @@ has one row per record, with the parsed event time, its UTC date and the source
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,14 +29,32 @@ RECORD_FIELDS = (
 # --------------------------------------------------------------------------- DataFrame operators
 
 
-def flatten_records(files: DataFrame, source_col: str = "path") -> DataFrame:
-    """One row per element of ``Records`` (empty arrays vanish), fields lifted, lineage added."""
-    exploded = files.select(F.col(source_col).alias("source_file"), F.explode("Records").alias("r"))
-    return exploded.select(
-        "r.*",
-        parse_event_time(F.col("r.eventTime")).alias("event_ts"),
-        "source_file",
-    ).withColumn("event_date", utc_date("event_ts"))
+def flatten_records(files: DataFrame, source_col: str = "path", fields: Sequence[str] | None = None) -> DataFrame:
+    """One row per element of ``Records`` (empty arrays vanish), fields lifted, lineage added.
+
+    With ``fields`` (dotted paths such as ``userIdentity.arn``) only those record fields are read:
+    each is taken as an array straight from the file column, which lets the parquet scan prune
+    every other nested field, and the arrays are zipped back into one row per record.
+    """
+    if fields is None:
+        exploded = files.select(F.col(source_col).alias("source_file"), F.explode("Records").alias("r"))
+        lifted = exploded.select("r.*", "source_file")
+    else:
+        leaves = list(dict.fromkeys([*fields, "eventTime"]))
+        arrays = [F.col(f"Records.{leaf}").alias(f"f{i}") for i, leaf in enumerate(leaves)]
+        exploded = files.select(F.col(source_col).alias("source_file"), F.explode(F.arrays_zip(*arrays)).alias("r"))
+        tops: dict[str, object] = {}
+        for i, leaf in enumerate(leaves):
+            top, _, rest = leaf.partition(".")
+            if rest:
+                tops.setdefault(top, {})[rest] = F.col(f"r.f{i}")
+            else:
+                tops[top] = F.col(f"r.f{i}")
+        lifted = exploded.select(
+            *[(F.struct(*[c.alias(k) for k, c in v.items()]) if isinstance(v, dict) else v).alias(t) for t, v in tops.items()],
+            "source_file",
+        )
+    return lifted.withColumn("event_ts", parse_event_time(F.col("eventTime"))).withColumn("event_date", utc_date("event_ts"))
 
 
 def path_segments(path_col: str = "path") -> dict[str, F.Column]:
@@ -168,9 +188,9 @@ def _files(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "trail_files")
 
 
-def audit_records(spark: SparkSession, base: str) -> DataFrame:
-    """The flat audit table: one row per delivered record."""
-    return flatten_records(_files(spark, base))
+def audit_records(spark: SparkSession, base: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """The flat audit table: one row per delivered record (only ``fields`` when given)."""
+    return flatten_records(_files(spark, base), fields=fields)
 
 
 def audit_load_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -194,39 +214,39 @@ def audit_file_inventory(spark: SparkSession, base: str) -> DataFrame:
 
 def audit_duplicate_event_ids(spark: SparkSession, base: str) -> DataFrame:
     """Event ids delivered more than once, and records without an id."""
-    return duplicate_event_ids(audit_records(spark, base))
+    return duplicate_event_ids(audit_records(spark, base, ["eventID"]))
 
 
 def audit_error_share(spark: SparkSession, base: str) -> DataFrame:
     """Failure share per event source."""
-    return error_share(audit_records(spark, base))
+    return error_share(audit_records(spark, base, ["eventSource", "errorCode"]))
 
 
 def audit_error_trend(spark: SparkSession, base: str) -> DataFrame:
     """Daily calls, failed calls and failure percentage per event source (records with a parsed time)."""
-    r = audit_records(spark, base).filter(F.col("event_ts").isNotNull())
+    r = audit_records(spark, base, ["eventSource", "errorCode"]).filter(F.col("event_ts").isNotNull())
     out = r.groupBy("eventSource", "event_date").agg(F.count(F.lit(1)).alias("calls"), F.count("errorCode").alias("errors"))
     return out.withColumn("error_pct", F.lit(100.0) * F.col("errors") / F.col("calls"))
 
 
 def top_callers(spark: SparkSession, base: str) -> DataFrame:
     """The ten identities making the most calls."""
-    return top_callers_of(audit_records(spark, base))
+    return top_callers_of(audit_records(spark, base, ["userIdentity.arn", "errorCode"]))
 
 
 def assume_role_graph(spark: SparkSession, base: str) -> DataFrame:
     """Identity-to-role graph of AssumeRole calls: neighbours and degree per node."""
-    return adjacency(assumed_role_edges(audit_records(spark, base)))
+    return adjacency(assumed_role_edges(audit_records(spark, base, ["eventName", "userIdentity.arn", "requestParameters"])))
 
 
 def audit_cumulative_daily_calls(spark: SparkSession, base: str) -> DataFrame:
     """Daily calls per account with running totals."""
-    return cumulative_daily_calls(audit_records(spark, base))
+    return cumulative_daily_calls(audit_records(spark, base, ["recipientAccountId"]))
 
 
 def event_name_counts(spark: SparkSession, base: str) -> DataFrame:
     """Records by API name and read-only flag, with their share."""
-    return name_counts(audit_records(spark, base))
+    return name_counts(audit_records(spark, base, ["eventName", "readOnly"]))
 
 
 def trail_file_size_histogram(spark: SparkSession, base: str) -> DataFrame:

@@ -43,7 +43,7 @@ def audit_event_stream_counts(spark: SparkSession, base: str) -> DataFrame:
     """Running count of audit records per event second and API name while files stream in."""
     root = run_folder(spark, "audit_stream_counts")
     files = tail_table(spark, table_path(base, "trail_files"), SCHEMAS["trail_files"])
-    records = flatten_records(files)
+    records = flatten_records(files, fields=["eventName"])
     sinks.running_counts(records, ["event_ts", "eventName"], f"{root}/counts", f"{root}/checkpoint", name="calls").awaitTermination()
     return sinks.latest_per_key(spark, f"{root}/counts", ["event_ts", "eventName"], ["calls"])
 
