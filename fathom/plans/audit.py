@@ -95,7 +95,7 @@ def file_inventory(files: DataFrame) -> DataFrame:
 def reconcile(loaded: DataFrame, files: DataFrame) -> DataFrame:
     """Per file on disk: records it holds, rows loaded from it, and whether it reached the table."""
     per_file = loaded.groupBy("source_file").agg(F.count(F.lit(1)).alias("loaded_rows"))
-    disk = files.select("path", F.size("Records").cast("bigint").alias("records"))
+    disk = files.select("path", record_count().cast("bigint").alias("records"))
     out = disk.join(per_file, disk["path"] == per_file["source_file"], "left")
     loaded_rows = F.coalesce(F.col("loaded_rows"), F.lit(0)).cast("bigint")
     return out.select("path", "records", loaded_rows.alias("loaded_rows"), (loaded_rows > 0).alias("in_table"))
@@ -163,7 +163,7 @@ def cumulative_daily_calls(records: DataFrame) -> DataFrame:
 def records_per_file(files: DataFrame) -> DataFrame:
     """Records per file (0 for empty files) with the file's region."""
     return files.select(
-        path_segments()["region"].alias("region"), F.size("Records").cast("double").alias("records")
+        path_segments()["region"].alias("region"), record_count().cast("double").alias("records")
     )
 
 
@@ -177,8 +177,13 @@ def name_counts(records: DataFrame) -> DataFrame:
 
 
 def file_has_error(files: DataFrame) -> F.Column:
-    """True for files holding at least one record with an error code."""
-    return F.exists("Records", lambda r: r["errorCode"].isNotNull())
+    """True for files holding at least one record with an error code (reads only that field)."""
+    return F.exists(F.col("Records.errorCode"), lambda e: e.isNotNull())
+
+
+def record_count() -> F.Column:
+    """Number of records of a file, read from one narrow field so the scan skips the others."""
+    return F.size(F.col("Records.eventTime"))
 
 
 # --------------------------------------------------------------------------- jobs over tables
@@ -282,7 +287,7 @@ def replicate_landing_files(spark: SparkSession, base: str, copies: int = 50) ->
         relative.alias("__rel"),
         "modification_time",
         "length",
-        F.size("Records").cast("int").alias("records"),
+        record_count().cast("int").alias("records"),
     )
     copied = copied.withColumn("path", F.concat(F.lit("copy="), F.col("copy").cast("string"), F.lit("/"), "__rel"))
     out = f"{run_folder(spark, 'replicate')}/landing"
