@@ -327,8 +327,8 @@ def session_milestones_lazy(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _checkpointed_clean(spark: SparkSession, base: str) -> DataFrame:
-    """Clean events stored once in the checkpoint folder: sessionizing reads them twice."""
-    return cut_lineage(clean_cluster_events(spark, base))
+    """Clean events stored once in the checkpoint folder (only the columns sessions use): sessionizing reads them twice."""
+    return cut_lineage(clean_cluster_events(spark, base).select("cluster_id", "event_time", "type", "host"))
 
 
 def time_to_first_event_by_type(spark: SparkSession, base: str) -> DataFrame:
