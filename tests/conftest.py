@@ -51,4 +51,5 @@ def sf0001(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_dir) -> str:
-    return f"{os.path.dirname(data_dir.rstrip('/'))}/odd" if not os.path.isdir(f"{data_dir}/odd") else f"{data_dir}/odd"
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    return f"{data_dir}/odd"
