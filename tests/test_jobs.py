@@ -214,3 +214,24 @@ def test_regression_label_is_linear_in_informative_features(spark, sf0001):
     y = np.array([r.label for r in rows])
     coef, *_ = np.linalg.lstsq(X, y, rcond=None)
     assert np.allclose(X @ coef, y, atol=1e-6) and np.all(np.abs(coef[10:]) < 1e-6)
+
+
+def test_referral_ranking_on_clean_made_up_rows(spark, tmp_path):
+    # Made-up referral counts for the test; every count is a positive integer, so nothing aborts.
+    rows = [("Apache_Spark", f"Page_{i}", str(100 - i), "link", i, 1) for i in range(12)]
+    rows += [("Apache_Spark", None, "50", "external", 99, 1), ("Other", "Page_x", " 7 ", "link", 5, 2), (None, "Page_y", "3", "link", 6, 3)]
+    df = spark.createDataFrame(rows, "curr_title string, prev_title string, n string, type string, prev_id bigint, curr_id bigint")
+    prepared = reports.prepare_clicks(df)
+    rep = {r.rule: (r.passed, r.failed) for r in quality.expectation_report(prepared, reports.referral_rules()).collect()}
+    assert rep == {"valid_current_page": (14, 1), "valid_count": (15, 0)}
+    quality.expect_or_fail(quality.expectation_report(prepared, reports.referral_rules()))
+    ranked = [(r["rank"], r.referrer, r.click_count) for r in reports.rank_referrers(prepared, "Apache_Spark").collect()]
+    assert [x[0] for x in ranked] == list(range(1, 11)) and ranked[0] == (1, "Page_0", 100)
+    assert (10, "Page_9", 91) in ranked and all(r[1] is not None for r in ranked)
+
+
+def test_tile_plan_has_one_task_per_mosaic_index(spark, sf0001):
+    tasks = imaging.plan_tiles(spark, sf0001).collect()
+    images = imaging.image_rows(spark, sf0001).count()
+    assert len(tasks) == 4 * images
+    assert {t.m for t in tasks} == {1, 2, 3, 4} and all(list(t.patch_starts) == [0, 2] for t in tasks)
