@@ -340,11 +340,17 @@ def landed_records(rename: tuple[str, str] | None = None):
     return transform
 
 
-def load_audit_once(spark: SparkSession, pattern: str, target: str, checkpoint: str, rename: tuple[str, str] | None = None) -> None:
-    """Load landed audit files not loaded before into ``target`` (a rerun adds nothing)."""
-    load_once(spark, pattern, ENVELOPE_SCHEMA, target, checkpoint, landed_records(rename)).awaitTermination()
+#: Name pattern of delivered audit files.
+AUDIT_FILE_GLOB = "*.json.gz"
 
 
-def force_reload_audit(spark: SparkSession, pattern: str, target: str, rename: tuple[str, str] | None = None) -> None:
-    """Reload every landed audit file into ``target``, appending duplicates on purpose."""
-    force_load(spark, pattern, ENVELOPE_SCHEMA, target, landed_records(rename))
+def load_audit_once(spark: SparkSession, root: str, target: str, checkpoint: str, rename: tuple[str, str] | None = None) -> None:
+    """Load audit files landed anywhere below ``root`` and not loaded before (a rerun adds nothing)."""
+    load_once(
+        spark, root, ENVELOPE_SCHEMA, target, checkpoint, landed_records(rename), glob=AUDIT_FILE_GLOB, recursive=True
+    ).awaitTermination()
+
+
+def force_reload_audit(spark: SparkSession, root: str, target: str, rename: tuple[str, str] | None = None) -> None:
+    """Reload every audit file landed below ``root`` into ``target``, appending duplicates on purpose."""
+    force_load(spark, root, ENVELOPE_SCHEMA, target, landed_records(rename), glob=AUDIT_FILE_GLOB, recursive=True)
