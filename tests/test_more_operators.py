@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -78,3 +79,21 @@ def test_rate_stream_ticks(spark, tmp_path):
     q.processAllAvailable()
     q.stop()
     assert spark.table("made_up_ticks").columns == ["timestamp", "value"]
+
+
+def test_incremental_ingest_honours_since(spark, tmp_path):
+    import os
+    import time
+
+    src = tmp_path / "landing"
+    _land(src, "old.json", [{"id": 1}])
+    os.utime(src / "old.json", (time.time() - 86_400, time.time() - 86_400))
+    _land(src, "new.json", [{"id": 2}])
+    since = dt.datetime.now(dt.timezone.utc) - dt.timedelta(hours=1)
+
+    def keep(df):
+        return df.select("id")
+
+    target = str(tmp_path / "t")
+    ingest.ingest_incremental(spark, str(src), "id int", target, str(tmp_path / "ck"), keep, since=since)
+    assert [r.id for r in ingest.read_loaded(spark, target).collect()] == [2]
