@@ -99,3 +99,26 @@ def test_time_zone_helpers_ignore_session_zone(spark):
     assert [r.d for r in rows] == [dt.date(2026, 3, 8)] * 2
     assert [r.o for r in rows] == [-300, -240]
     assert rows[0].w == dt.datetime(2026, 3, 8, 1, 59) and rows[1].w == dt.datetime(2026, 3, 8, 3, 0)
+
+
+def test_identifier_and_binary_helpers(spark):
+    import base64
+    import hashlib
+
+    from fathom.functions.binary import content_digest, data_uri, detect_mime
+    from fathom.functions.strings import leading_key, valid_identifier
+
+    df = spark.createDataFrame([("1234567890", "a.sql"), (" 123456789", "b.TXT"), ("78787878901", "c.bin"), (None, None)], "s string, p string")
+    got = df.select(valid_identifier("s", 10).alias("v"), valid_identifier("s", 10, "12").alias("w"), leading_key("s", 3).alias("k")).collect()
+    assert [r.v for r in got] == [True, False, False, False] and [r.w for r in got] == [True, False, False, False]
+    assert got[0].k == "123"
+    text = "SELECT 1;\r\nGO\n"
+    row = spark.createDataFrame([(text, "x.sql")], "c string, p string").select(
+        content_digest(F.col("c")).alias("d"), data_uri(F.col("c")).alias("u")
+    ).first()
+    assert row.d == hashlib.md5(text.encode()).hexdigest()
+    assert row.u == "data:text/plain;base64," + base64.b64encode(text.encode()).decode()
+    png = spark.createDataFrame([(b"\x89PNG\r\n\x1a\n", "x.sql"), (b"SELECT", "y.TXT"), (b"xx", "z.bin")], "c binary, p string")
+    mime, by_sig = detect_mime(F.col("c"), F.col("p"))
+    out = [(r.m, r.b) for r in png.select(mime.alias("m"), by_sig.alias("b")).collect()]
+    assert out == [("image/png", True), ("text/plain", False), ("application/octet-stream", False)]
