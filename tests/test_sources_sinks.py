@@ -101,3 +101,20 @@ def test_map_columns_flags_and_generators(spark):
     wide = generators.wide_table(spark, 300, 20, 1)
     assert len(wide.columns) == 21 and wide.select("id").distinct().count() == 300
     assert generators.replicate(spark.range(3), 4).count() == 12
+
+
+def test_compaction_merges_small_files(spark, tmp_path):
+    src, dst = str(tmp_path / "small"), str(tmp_path / "compacted")
+    spark.range(0, 20_000).repartition(20).write.parquet(src)
+    total = file_sinks.input_bytes(spark, src)
+    out = file_sinks.compact(spark, src, dst, target_bytes=total // 3)
+    files = [f for f in out.inputFiles() if f.endswith(".parquet")]
+    assert len(files) <= -(-total // (total // 3)) + 1 and out.count() == 20_000
+    assert sorted(r.id for r in out.collect()) == list(range(20_000))
+
+
+def test_zorder_rewrite_keeps_rows(spark, tmp_path):
+    df = spark.createDataFrame([(f"c{i % 7}", i * 1000) for i in range(500)], "k string, t bigint")
+    file_sinks.zorder_rewrite(df, ["k", "t"], str(tmp_path / "z"), files=4)
+    back = spark.read.parquet(str(tmp_path / "z"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
