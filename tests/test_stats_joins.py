@@ -74,3 +74,13 @@ def test_running_total_over_one_long_series(spark):
     assert got == want
     grouped = running_total(df.withColumn("g", (F.col("t") % 2).cast("string")), ["g"], "t", ["v"]).collect()
     assert max(r.v_running for r in grouped if r.g == "0") == sum(t % 7 for t in range(0, 3000, 2))
+
+
+def test_broadcast_only_below_the_bound(spark):
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 50).withColumnRenamed("id", "k")
+    hinted = joins.broadcast_join(big, small, ["k"], max_rows=100)
+    plain = joins.broadcast_join(big, small, ["k"], max_rows=10)
+    assert "ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in plain._jdf.queryExecution().analyzed().toString()
+    assert hinted.count() == plain.count() == joins.adaptive_join(big, small, ["k"]).count() == 50
