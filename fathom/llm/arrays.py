@@ -8,22 +8,27 @@ import numpy as np
 import pyarrow as pa
 
 U64 = np.uint64
-#: Bytes of text that are worked on at once; a longer document is worked on alone.
-BLOCK_BYTES = 4 << 20
+#: Bytes of text that are worked on at once, so that the arrays stay in the processor's cache; a longer
+#: document is worked on alone.
+BLOCK_BYTES = 256 << 10
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=U64) | U64(1)
+_BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=U64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _STEP = U64(0x9E3779B97F4A7C15)
-_LEFT, _RIGHT = U64(0xD6E8FEB86659FD93), U64(0xA0761D6478BD642F)
+#: One odd factor for each doubling of a window.
+_FACTORS = np.random.default_rng(20240301).integers(1, 2**64, 64, dtype=U64) | U64(1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that any part of them is as good as random."""
-    x = (x ^ (x >> U64(32))) * U64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> U64(29))
+    out = x >> U64(32)
+    out ^= x
+    out *= U64(0xBF58476D1CE4E5B9)
+    out ^= out >> U64(29)
+    return out
 
 
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -80,13 +85,14 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
 
 def windows(codes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` consecutive codes, by joining hashes of shorter runs."""
-    out, have = codes, 1
+    out, have, level = codes, 1, 0
     while have < size and len(out):
         step = min(have, size - have)
         n = max(0, len(out) - step)
-        out = mix(out[:n] * _LEFT + out[step:step + n] * _RIGHT)
-        have += step
-    return out
+        joined = out[step:step + n] * _FACTORS[level]
+        joined += out[:n]
+        out, have, level = joined, have + step, level + 1
+    return mix(out)
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:

@@ -43,7 +43,7 @@ class Unit:
 
 
 WORDS = Unit(words=True, size=35, seed=8)
-BYTES = Unit(words=False, size=50, seed=16)
+BYTES = Unit(words=False, size=50, seed=24)
 
 
 class Windows:
@@ -145,22 +145,25 @@ def _pieces(texts: DataFrame, unit: Unit) -> DataFrame:
 
 
 def _expanded(texts: DataFrame, unit: Unit) -> DataFrame:
-    """``(anchor, digest, place, content)``: single windows of the pieces listed in ``pieces``."""
+    """``(anchor, digest, first_id, times, place, content)``: single windows of the pieces listed in ``pieces``."""
 
     def step(batch, first, end, data, offsets):
         w = Windows(unit, data, offsets)
         row, listed = _flat(batch.column(2), first, end)
-        start, n, anchor, digest = (listed.field(k).to_numpy() for k in range(4))
+        start, n, anchor, digest, times = (listed.field(k).to_numpy() for k in range(5))
         if not len(row):
             return
         begins = np.searchsorted(w.owner, row) + start
         which = np.repeat(np.arange(len(row)), n)
         place = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
+        ids = batch.column(0).to_numpy()[first:end]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor[which]), pa.array(digest[which]), pa.array(place.astype(np.int32)),
-             pa.array(signed(w.contents()[begins[which] + place]))], ["anchor", "digest", "place", "content"])
+            [pa.array(anchor[which]), pa.array(digest[which]), pa.array(ids[row][which]), pa.array(times[which]),
+             pa.array(place.astype(np.int32)), pa.array(signed(w.contents()[begins[which] + place]))],
+            ["anchor", "digest", "first_id", "times", "place", "content"])
 
-    return texts.select("doc_id", "text", "pieces").mapInArrow(_batches(step), "anchor long, digest long, place int, content long")
+    kind = "anchor long, digest long, first_id long, times long, place int, content long"
+    return texts.select("doc_id", "text", "pieces").mapInArrow(_batches(step), kind)
 
 
 def _cut(texts: DataFrame, unit: Unit) -> DataFrame:
@@ -217,10 +220,10 @@ def remove_repeats(docs: DataFrame, unit: Unit, keep_first: bool, id_col: str =
     kinds = stored(kinds.withColumn("unclear", unclear), "kinds")
 
     listed = (kinds.where("unclear").groupBy("first.doc_id")
-              .agg(F.collect_list(F.struct("first.start", "first.n", "anchor", "digest")).alias("pieces")))
-    single = _expanded(texts.join(listed, "doc_id"), unit).join(kinds.select("anchor", "digest", "times", "first"), ["anchor", "digest"])
+              .agg(F.collect_list(F.struct("first.start", "first.n", "anchor", "digest", "times")).alias("pieces")))
+    single = _expanded(texts.join(listed, "doc_id"), unit)
     same = Window.partitionBy("content")
-    again = F.min("first.doc_id").over(same) < F.col("first.doc_id") if keep_first else F.sum("times").over(same) > 1
+    again = F.min("first_id").over(same) < F.col("first_id") if keep_first else F.sum("times").over(same) > 1
     hits = single.withColumn("again", again).where("again").groupBy("anchor", "digest").agg(F.collect_list("place").alias("places"))
     known = kinds.join(hits, ["anchor", "digest"], "left").select("anchor", "digest", "times", F.col("first.doc_id").alias("first_id"), "places")
 
