@@ -8,20 +8,21 @@ its anchor, is the same in both.  The work follows from that:
 2. anchors found only once are gone for good, and with them nearly all ordinary text;
 3. the pieces of text around the remaining anchors are named by content; equal pieces become one row
    with a count, so a passage that a third of all documents share stays a handful of rows;
-4. only where different pieces share an anchor are single windows compared;
+4. where different pieces share an anchor, they are cut again at longer anchors, down to single windows;
 5. each text gets its covered spans and loses them.
 
 Equal texts take part once, and texts move between machines once, when they are stored by id.
 
 Windows are judged on the input, not on what is left, and never cross documents.  A NULL text is
 empty, rows without an id are left out, and rows that share an id count once, with the smallest text.
-Hashes have 64 bits, and two windows are compared only within one anchor and one content hash.
+Two pieces are equal when both their 64-bit anchors and their 64-bit content hashes are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import compress
 
 import numpy as np
@@ -35,35 +36,33 @@ from fathom.llm.tables import distinct_texts, documents, stored
 
 @dataclass(frozen=True)
 class Unit:
-    """What a passage is made of: windows of ``size`` symbols, anchors of ``seed`` symbols."""
+    """What a passage is made of: windows of ``size`` symbols, and anchors of growing length up to it."""
 
     words: bool
     size: int
-    seed: int
+    seeds: tuple[int, ...]
 
 
-WORDS = Unit(words=True, size=35, seed=8)
-BYTES = Unit(words=False, size=50, seed=24)
+WORDS = Unit(words=True, size=35, seeds=(8, 27, 35))
+BYTES = Unit(words=False, size=50, seeds=(24, 44, 50))
 
 
 class Windows:
     """The windows of a block of texts: owner row, place in the text, anchor and content hash."""
 
-    def __init__(self, unit: Unit, data: np.ndarray, offsets: np.ndarray) -> None:
+    def __init__(self, unit: Unit, seed: int, data: np.ndarray, offsets: np.ndarray) -> None:
         if unit.words:
-            self.found = Words(data, offsets)
-            codes, bounds = self.found.codes, self.found.bounds
+            found = Words(data, offsets)
+            codes, bounds = found.codes, found.bounds
         else:
             codes, bounds = byte_codes(data), offsets
-        least = sliding_min(windows(codes, unit.seed), unit.size - unit.seed + 1)
+        least = sliding_min(windows(codes, seed), unit.size - seed + 1)
         self.whole = inside(bounds, unit.size, len(least))
         self.codes, self.bounds, self.unit = codes, bounds, unit
         at = np.flatnonzero(self.whole)
         self.anchor = least[at]
         self.owner = np.repeat(np.arange(len(bounds) - 1), np.maximum(np.diff(bounds) - unit.size + 1, 0))
         self.place = at - bounds[self.owner]
-        self.fresh = np.ones(len(at), bool)
-        self.fresh[1:] = (self.anchor[1:] != self.anchor[:-1]) | (self.owner[1:] != self.owner[:-1])
 
     def contents(self) -> np.ndarray:
         """Content hash of each window."""
@@ -93,81 +92,66 @@ def _batches(step: Callable) -> Callable:
     return over
 
 
-def _anchors(texts: DataFrame, unit: Unit, within: bool) -> DataFrame:
-    """``(doc_id, anchor, times)``: each text's anchors; 2 times if a window repeats within the text."""
+def _anchors(texts: DataFrame, unit: Unit) -> DataFrame:
+    """``(doc_id, anchor)``: the different anchors of each text."""
 
     def step(batch, first, end, data, offsets):
-        w = Windows(unit, data, offsets)
-        if not len(w.anchor):
-            return
-        starts = np.flatnonzero(w.fresh)
-        keys, at, times = np.unique(_named(w.owner[starts], w.anchor[starts]), return_index=True, return_counts=True)
-        if within:
-            twice = np.maximum.reduceat(found_again(_named(w.owner, w.contents())), starts)
-            doubled = np.zeros(len(keys), bool)
-            np.logical_or.at(doubled, np.searchsorted(keys, _named(w.owner[starts], w.anchor[starts])), twice)
-            times = 1 + doubled
-        else:
-            times = np.ones(len(keys), np.int64)
-        order = np.argsort(at)
-        chosen = starts[at[order]]
+        w = Windows(unit, unit.seeds[0], data, offsets)
+        fresh = np.ones(len(w.anchor), bool)
+        fresh[1:] = (w.anchor[1:] != w.anchor[:-1]) | (w.owner[1:] != w.owner[:-1])
+        starts = np.flatnonzero(fresh)
+        _, at = np.unique(_named(w.owner[starts], w.anchor[starts]), return_index=True)
+        chosen = starts[np.sort(at)]
         ids = batch.column(0).to_numpy()[first:end]
-        yield pa.RecordBatch.from_arrays([pa.array(ids[w.owner[chosen]]), pa.array(signed(w.anchor[chosen])), pa.array(times[order].astype(np.int8))],
-                                         ["doc_id", "anchor", "times"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids[w.owner[chosen]]), pa.array(signed(w.anchor[chosen]))], ["doc_id", "anchor"])
 
-    return texts.select("doc_id", "text").mapInArrow(_batches(step), "doc_id long, anchor long, times byte")
+    return texts.select("doc_id", "text").mapInArrow(_batches(step), "doc_id long, anchor long")
 
 
-def _pieces(texts: DataFrame, unit: Unit) -> DataFrame:
-    """``(doc_id, start, n, anchor, digest)``: runs of windows around the anchors listed in ``anchors``."""
+def _pieces(texts: DataFrame, unit: Unit, seed: int) -> DataFrame:
+    """``(doc_id, start, n, anchor, digest)``: the wanted windows of each text, cut where the anchor changes.
+
+    The third column says what is wanted: a list of anchors, or of windows as (start, n).
+    """
 
     def step(batch, first, end, data, offsets):
-        w = Windows(unit, data, offsets)
+        w = Windows(unit, seed, data, offsets)
         row, listed = _flat(batch.column(2), first, end)
-        wanted = np.unique(_named(row, listed.to_numpy().view(U64)))
-        starts = np.flatnonzero(w.fresh)
-        if not len(starts) or not len(wanted):
+        if pa.types.is_struct(listed.type):
+            start, n = listed.field(0).to_numpy(), listed.field(1).to_numpy()
+            begin = np.searchsorted(w.owner, row) + start
+            edge = np.zeros(len(w.anchor) + 1, np.int64)
+            np.add.at(edge, begin, 1)
+            np.add.at(edge, begin + n, -1)
+            wanted = np.flatnonzero(np.cumsum(edge)[:-1])
+        else:
+            wanted = np.flatnonzero(np.isin(_named(w.owner, w.anchor), _named(row, listed.to_numpy().view(U64))))
+        if not len(wanted):
             return
-        sizes = np.diff(np.append(starts, len(w.anchor)))
+        anchor, content = w.anchor[wanted], w.contents()[wanted]
+        fresh = np.ones(len(wanted), bool)
+        if seed < unit.size:
+            fresh[1:] = (anchor[1:] != anchor[:-1]) | (np.diff(wanted) > 1) | (np.diff(w.owner[wanted]) > 0)
+        starts = np.flatnonzero(fresh)
+        sizes = np.diff(np.append(starts, len(wanted)))
         powers = np.full(int(sizes.max()), U64(0xD6E8FEB86659FD93))
         powers[0] = 1
         powers = np.multiply.accumulate(powers)
-        terms = w.contents() * powers[np.arange(len(w.anchor)) - np.repeat(starts, sizes)]
-        digest = mix(np.add.reduceat(terms, starts))
-        keep = np.isin(_named(w.owner[starts], w.anchor[starts]), wanted)
-        starts, sizes, digest = starts[keep], sizes[keep], digest[keep]
+        digest = mix(np.add.reduceat(content * powers[np.arange(len(wanted)) - np.repeat(starts, sizes)], starts))
         ids = batch.column(0).to_numpy()[first:end]
+        at = wanted[starts]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[w.owner[starts]]), pa.array(w.place[starts].astype(np.int32)), pa.array(sizes.astype(np.int32)),
-             pa.array(signed(w.anchor[starts])), pa.array(signed(digest))], ["doc_id", "start", "n", "anchor", "digest"])
-
-    return texts.select("doc_id", "text", "anchors").mapInArrow(_batches(step), "doc_id long, start int, n int, anchor long, digest long")
-
+            [pa.array(ids[w.owner[at]]), pa.array(w.place[at].astype(np.int32)), pa.array(sizes.astype(np.int32)),
+             pa.array(signed(anchor[starts])), pa.array(signed(digest))], ["doc_id", "start", "n", "anchor", "digest"])
 
-def _expanded(texts: DataFrame, unit: Unit) -> DataFrame:
-    """``(anchor, digest, first_id, times, place, content)``: single windows of the pieces listed in ``pieces``."""
+    return texts.select("doc_id", "text", "wanted").mapInArrow(_batches(step), "doc_id long, start int, n int, anchor long, digest long")
 
-    def step(batch, first, end, data, offsets):
-        w = Windows(unit, data, offsets)
-        row, listed = _flat(batch.column(2), first, end)
-        start, n, anchor, digest, times = (listed.field(k).to_numpy() for k in range(5))
-        if not len(row):
-            return
-        begins = np.searchsorted(w.owner, row) + start
-        which = np.repeat(np.arange(len(row)), n)
-        place = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
-        ids = batch.column(0).to_numpy()[first:end]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor[which]), pa.array(digest[which]), pa.array(ids[row][which]), pa.array(times[which]),
-             pa.array(place.astype(np.int32)), pa.array(signed(w.contents()[begins[which] + place]))],
-            ["anchor", "digest", "first_id", "times", "place", "content"])
 
-    kind = "anchor long, digest long, first_id long, times long, place int, content long"
-    return texts.select("doc_id", "text", "pieces").mapInArrow(_batches(step), kind)
+def _cut(texts: DataFrame, unit: Unit, within: bool) -> DataFrame:
+    """Each text without its covered symbols; ``found`` lists runs of repeated windows as (start, n).
 
-
-def _cut(texts: DataFrame, unit: Unit) -> DataFrame:
-    """Each text without its covered symbols; ``spans`` lists runs of repeated windows as (start, n)."""
+    With ``within``, windows that repeat inside the text itself are covered too.
+    """
 
     def step(batch, first, end, data, offsets):
         bounds = Words(data, offsets).bounds if unit.words else offsets
@@ -177,6 +161,11 @@ def _cut(texts: DataFrame, unit: Unit) -> DataFrame:
             start, n = listed.field(0).to_numpy(), listed.field(1).to_numpy()
             np.add.at(edge, bounds[row] + start, 1)
             np.add.at(edge, bounds[row] + start + n + unit.size - 1, -1)
+        if within:
+            w = Windows(unit, unit.size, data, offsets)
+            again = np.flatnonzero(found_again(_named(w.owner, w.anchor)))
+            np.add.at(edge, bounds[w.owner[again]] + w.place[again], 1)
+            np.add.at(edge, bounds[w.owner[again]] + w.place[again] + unit.size, -1)
         gone = np.cumsum(edge)[:-1] > 0
         sizes = np.diff(bounds)
         everything = (batch.column(3).to_numpy(zero_copy_only=False)[first:end]) & (sizes >= unit.size)
@@ -209,31 +198,23 @@ def remove_repeats(docs: DataFrame, unit: Unit, keep_first: bool, id_col: str =
     """
     texts, members = distinct_texts(documents(docs, id_col, text_col), "repeats")
     per_anchor = Window.partitionBy("anchor")
-
-    shared = (_anchors(texts, unit, within=not keep_first)
-              .withColumn("total", F.sum("times").over(per_anchor)).where("total > 1")
-              .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
-    pieces = stored(_pieces(texts.join(stored(shared, "anchors"), "doc_id"), unit), "pieces")
-
-    kinds = pieces.groupBy("anchor", "digest").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "n")).alias("first"))
-    unclear = F.count("*").over(per_anchor) > 1 if keep_first else F.min("times").over(per_anchor) == 1
-    kinds = stored(kinds.withColumn("unclear", unclear), "kinds")
-
-    listed = (kinds.where("unclear").groupBy("first.doc_id")
-              .agg(F.collect_list(F.struct("first.start", "first.n", "anchor", "digest", "times")).alias("pieces")))
-    single = _expanded(texts.join(listed, "doc_id"), unit)
-    same = Window.partitionBy("content")
-    again = F.min("first_id").over(same) < F.col("first_id") if keep_first else F.sum("times").over(same) > 1
-    hits = single.withColumn("again", again).where("again").groupBy("anchor", "digest").agg(F.collect_list("place").alias("places"))
-    known = kinds.join(hits, ["anchor", "digest"], "left").select("anchor", "digest", "times", F.col("first.doc_id").alias("first_id"), "places")
-
-    whole = F.col("doc_id") > F.col("first_id") if keep_first else F.col("times") > 1
-    spans = F.when(whole, F.array(F.struct("start", "n"))).otherwise(
-        F.transform("places", lambda k: F.struct((F.col("start") + k).alias("start"), F.lit(1).alias("n"))))
-    found = (pieces.join(stored(known, "known"), ["anchor", "digest"]).select("doc_id", spans.alias("part")).where("part IS NOT NULL")
-             .groupBy("doc_id").agg(F.flatten(F.collect_list("part")).alias("found")))
+    wanted = (_anchors(texts, unit).withColumn("total", F.count("*").over(per_anchor)).where("total > 1")
+              .groupBy("doc_id").agg(F.collect_list("anchor").alias("wanted")))
+    covered = []
+    for seed in unit.seeds:
+        pieces = stored(_pieces(texts.join(stored(wanted, "wanted"), "doc_id"), unit, seed), "pieces")
+        kinds = pieces.groupBy("anchor", "digest").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "n")).alias("first"))
+        unclear = F.count("*").over(per_anchor) > 1
+        if not keep_first:
+            unclear &= F.min("times").over(per_anchor) == 1
+        kinds = stored(kinds.withColumn("unclear", unclear).where("unclear OR times > 1"), "kinds")
+        known = pieces.join(kinds.where("times > 1").select("anchor", "digest", F.col("first.doc_id").alias("first_id")), ["anchor", "digest"])
+        covered.append((known.where("doc_id > first_id") if keep_first else known).select("doc_id", "start", "n"))
+        wanted = kinds.where("unclear").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.n")).alias("wanted"))
+
+    found = reduce(DataFrame.union, covered).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
     everything = F.lit(False) if keep_first else F.col("copies") > 1
-    firsts = stored(_cut(texts.withColumn("everything", everything).join(found, "doc_id", "left"), unit), "cut")
+    firsts = stored(_cut(texts.withColumn("everything", everything).join(found, "doc_id", "left"), unit, within=not keep_first), "cut")
 
     short = F.col("n_symbols") < unit.size
     lengths = firsts.select(F.col("doc_id").alias("first_id"), "n_symbols", F.when(short, F.col("kept")).alias("kept"))
