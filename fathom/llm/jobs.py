@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm import packing, quality, repeats, tokens
+from fathom.llm import decontaminate, lines, packing, quality, repeats, similarity, tokens
 from fathom.session import run_folder
 
 
@@ -54,3 +54,18 @@ def token_files(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "token-files")
     tokens.write_token_files(corpus(spark, base), folder, tokenizer_file("word_bpe_49k.json"))
     return tokens.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near-equal documents (80 % of five-word shingles) that each document belongs to."""
+    return similarity.near_duplicates(corpus(spark, base))
+
+
+def site_boilerplate(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that are boilerplate on its source."""
+    return lines.drop_boilerplate(corpus(spark, base))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that contain benchmark items, also with other numbers, names or units."""
+    return decontaminate.find_leaks(corpus(spark, base), corpus(spark, base, "benchmark"))
