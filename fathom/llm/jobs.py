@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm import decontaminate, lines, packing, quality, repeats, similarity, tokens
+from fathom.llm import decontaminate, language, lines, packing, quality, repeats, similarity, tokens
 from fathom.session import run_folder
 
 
@@ -69,3 +69,12 @@ def site_boilerplate(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that contain benchmark items, also with other numbers, names or units."""
     return decontaminate.find_leaks(corpus(spark, base), corpus(spark, base, "benchmark"))
+
+
+def text_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones; the rest is held out."""
+    docs = corpus(spark, base)
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    net = language.fit(docs.where(~held_out))
+    found = language.predict(docs, net or language.new_network([language.UNKNOWN]))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

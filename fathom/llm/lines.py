@@ -33,13 +33,26 @@ def boilerplate(docs: DataFrame, site_col: str, text_col: str = "text", share: f
     return common.where(F.col("n") > share * F.col("pages")).groupBy("site", "pages").agg(F.collect_list("line").alias("lines"))
 
 
+def _kept(text, lines):
+    """The lines of a text that are not among ``lines``."""
+    every = F.split(text, "\n")
+    return F.when(lines.isNull(), every).otherwise(F.filter(every, lambda x: (F.trim(x) == "") | ~F.array_contains(lines, _line_key(x))))
+
+
+def clean_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text", share: float = 0.05, least_pages: int = 5) -> DataFrame:
+    """The same rows and columns, with boilerplate lines taken out of the text."""
+    found = boilerplate(docs, site_col, text_col, share, least_pages).alias("found")
+    joined = docs.alias("docs").join(found, F.col(f"docs.`{site_col}`").eqNullSafe(F.col("found.site")), "left")
+    text = F.array_join(_kept(F.col(f"docs.`{text_col}`"), F.col("found.lines")), "\n").alias(text_col)
+    return joined.select(*(text if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns))
+
+
 def drop_boilerplate(docs: DataFrame, site_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
                      share: float = 0.05, least_pages: int = 5) -> DataFrame:
     """``doc_id``, ``site``, ``n_lines``, ``n_dropped`` and the remaining ``text`` of every row."""
     found = boilerplate(docs, site_col, text_col, share, least_pages).select(F.col("site").alias("of_site"), "lines")
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(site_col).alias("site"), F.split(text_col, "\n").alias("all"))
-    kept = F.when(F.col("lines").isNull(), F.col("all")).otherwise(
-        F.filter("all", lambda x: (F.trim(x) == "") | ~F.array_contains("lines", _line_key(x))))
-    marked = rows.join(found, F.col("site").eqNullSafe(F.col("of_site")), "left").withColumn("kept", kept)
-    return marked.select("doc_id", "site", F.coalesce(F.size("all"), F.lit(0)).alias("n_lines"),
-                         F.coalesce(F.size("all") - F.size("kept"), F.lit(0)).alias("n_dropped"), F.array_join("kept", "\n").alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(site_col).alias("site"), F.col(text_col).alias("text"))
+    marked = rows.join(found, F.col("site").eqNullSafe(F.col("of_site")), "left").withColumn("left", _kept(F.col("text"), F.col("lines")))
+    n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
+    return marked.select("doc_id", "site", n_lines.alias("n_lines"), (n_lines - F.coalesce(F.size("left"), F.lit(0))).alias("n_dropped"),
+                         F.array_join("left", "\n").alias("text"))
