@@ -119,11 +119,12 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
         F.col("s.shingle").alias("region"), "doc_id", "weight")
 
 
-def _links(sets: DataFrame, percent: int, pivots: int = 8, small: int = 64) -> DataFrame:
+def _links(sets: DataFrame, percent: int, pivots: int = 256, small: int = 1500) -> DataFrame:
     """``(doc_id, component)`` for every set that has a link.
 
-    The first round measures each region against its most typical member.  Later rounds take
-    ``pivots`` of them in a large region, and every member in one of at most ``small``.
+    The first round measures each region against its most typical member.  What is left of regions that
+    overlap is then one region.  Later rounds take ``pivots`` members of a large region, and all of one
+    with at most ``small``.
     """
     reach = UNIT * (100 - percent) // 100 + 1
     per_region = Window.partitionBy("region")
@@ -141,10 +142,12 @@ def _links(sets: DataFrame, percent: int, pivots: int = 8, small: int = 64) -> D
         left = (asked.where("pivot_place = 1").where(~chosen).withColumns({"a": a, "b": b}).join(measured, ["a", "b"])
                 .join(groups, "doc_id", "left").select("region", "doc_id", "weight", "distance", F.coalesce("component", "doc_id").alias("component")))
         window = per_region.orderBy("distance").rangeBetween(-reach, reach)
-        regions = stored(left.withColumns({"low": F.min("component").over(window), "high": F.max("component").over(window)})
-                         .where("low < high").select("region", "doc_id", "weight"), "regions")
-        if regions.isEmpty():
+        rest = stored(left.withColumns({"low": F.min("component").over(window), "high": F.max("component").over(window)})
+                      .where("low < high").select("doc_id", "weight", F.min("doc_id").over(per_region).alias("first")), "regions")
+        if rest.isEmpty():
             return groups
+        joined = components(rest.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+        regions = joined.join(rest.select("doc_id", "weight").distinct(), "doc_id").withColumnRenamed("component", "region")
         chosen = (F.col("members") <= small) | (F.col("place") <= pivots)
 
 

@@ -29,12 +29,14 @@ from fathom.llm.tables import documents
 _WIDE = rb"(?:\s|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)"
 #: A space between two other white-space characters, or a zero byte: such texts are not cut.
 _UNCUT = re.compile(_WIDE + rb" " + _WIDE + rb"|\x00")
+#: A full stop or comma after a letter is always a symbol of its own.
+_ENDED = re.compile(rb"[a-zA-Z][.,]\Z")
 
 
 class Encoder:
     """Token ids of whole texts, with answers for repeated pieces remembered."""
 
-    def __init__(self, path: str, remembered: int = 1_000_000) -> None:
+    def __init__(self, path: str, remembered: int = 2_000_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remembered, self.known = remembered, {}
@@ -55,7 +57,9 @@ class Encoder:
         if len(self.known) > self.remembered:
             self.known.clear()
         parts = [self.pieces(text) for text in texts]
-        new = list(set().union(*parts).difference(self.known))
+        new = set().union(*parts).difference(self.known)
+        ended = [x for x in new if _ENDED.search(x)]
+        new = list(new.difference(ended).union({b".", b","}, (x[:-1] for x in ended)).difference(self.known))
         for at in range(0, len(new), 1000):
             some = new[at:at + 1000]
             found = self.tokenizer.encode([x.decode() for x in some], is_pretokenized=True, add_special_tokens=False)
@@ -65,6 +69,8 @@ class Encoder:
             for piece, end in zip(some, ends.tolist(), strict=True):
                 self.known[piece] = ids[begin:end]
                 begin = end
+        for piece in ended:
+            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1:]]
         return [b"".join(map(self.known.__getitem__, part)) for part in parts]
 
 
