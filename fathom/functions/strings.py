@@ -41,7 +41,7 @@ def digits_only(c: ColumnOrName, default: str = "Unknown") -> Column:
 def valid_identifier(c: ColumnOrName, digits: int = 10, prefix: str | None = None) -> Column:
     """True when the value is exactly ``digits`` ASCII digits (optionally starting with ``prefix``)."""
     c = _col(c)
-    ok = c.rlike(rf"^[0-9]{{{digits}}}$")
+    ok = c.rlike(rf"^[0-9]{{{digits}}}\z")
     if prefix is not None:
         ok = ok & c.startswith(prefix)
     return F.coalesce(ok, F.lit(False))

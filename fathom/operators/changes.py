@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fathom.session import cut_lineage
+
 from fathom.functions.strings import blank_to_null
 
 
@@ -194,7 +196,8 @@ def assign_identity(
     Rows are range-partitioned on ``order`` and sorted within each range, so a row's key is its
     range's offset plus its position in the range.  Offsets come from a running sum over the range
     counts (one row per range, broadcast).  The position is read from the row id Spark assigns
-    right after the sort, so no second shuffle and no window over the whole table is needed.
+    right after the sort, so no second shuffle and no window over the whole table is needed.  The
+    numbered rows are stored before the ranges are counted, so rows and counts cannot disagree.
     Range boundaries do not change the result: any contiguous ranges give the global rank.
     """
     total = df.count()
@@ -202,7 +205,7 @@ def assign_identity(
     ranged = df.repartitionByRange(ranges, *[F.col(c).asc_nulls_first() for c in order]).sortWithinPartitions(
         *[F.col(c).asc_nulls_first() for c in order]
     )
-    numbered = ranged.withColumn("__rid", F.monotonically_increasing_id()).withColumn("__range", F.spark_partition_id())
+    numbered = cut_lineage(ranged.withColumn("__rid", F.monotonically_increasing_id()).withColumn("__range", F.spark_partition_id()))
     counts = numbered.groupBy("__range").agg(F.count(F.lit(1)).alias("__cnt"))
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__range", F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__offset"))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fathom.session import cut_lineage
+
 #: The fixed quantile ladder of a distribution profile: .001, .01, .05 to .90 by .05, .99, .999.
 PROFILE_PROBS = (0.001, 0.01) + tuple(round(0.05 * i, 2) for i in range(1, 19)) + (0.99, 0.999)
 
@@ -39,13 +41,14 @@ def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str], cols: S
     """Running sums of ``cols`` in ``order`` within each ``by`` group, without one task per group.
 
     Rows are range-partitioned on (group, order), so a long group is spread over several ranges.
-    Each (range, group) piece sums locally; a running sum over the few pieces of a group gives each
-    piece its offset, which is joined back (one row per piece).  Adds ``<col>_running`` columns and,
+    The ranged rows are stored with the number of their range, so that every later step sees the same
+    ranges.  Each (range, group) piece sums locally; a running sum over the few pieces of a group
+    gives each piece its offset, which is joined back (one row per piece).  Adds ``<col>_running`` columns and,
     with ``totals``, ``<col>_total`` per group.  Ties in ``order`` are summed row by row.
     """
     by, order = list(by), list(order)
     keys = [*by, *order]
-    ranged = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in keys]).withColumn("__p", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in keys]).withColumn("__p", F.spark_partition_id()))
     local = Window.partitionBy("__p", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pieces = ranged.groupBy("__p", *by).agg(*[F.sum(c).alias(f"__piece_{c}") for c in cols])
     before = Window.partitionBy(*by).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)

@@ -143,7 +143,7 @@ def npi_links(identifiers: DataFrame) -> DataFrame:
 
 
 def is_ten_digits(c: str = "identifier") -> F.Column:
-    return F.coalesce(F.col(c).rlike(r"^[0-9]{10}$"), F.lit(False))
+    return F.coalesce(F.col(c).rlike(r"^[0-9]{10}\z"), F.lit(False))
 
 
 def user_npis(users: DataFrame, identifiers: DataFrame) -> DataFrame:
@@ -234,7 +234,7 @@ def categorise(users: DataFrame, identifiers: DataFrame, requests: DataFrame) ->
 
 def zip_state_lookup(staged: DataFrame) -> DataFrame:
     """Most frequent valid state per three-digit zip prefix (ties to the smallest state)."""
-    valid = staged.filter(F.col("state").rlike("^[A-Z]{2}$") & F.col("zip").rlike("^[0-9]+$"))
+    valid = staged.filter(F.col("state").rlike(r"^[A-Z]{2}\z") & F.col("zip").rlike(r"^[0-9]+\z"))
     counts = valid.groupBy(F.substring("zip", 1, 3).alias("prefix"), "state").agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("prefix").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("state"))).alias("b"))
     return best.select("prefix", F.col("b.state").alias("lookup_state"))
