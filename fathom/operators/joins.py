@@ -1,4 +1,8 @@
-"""Joins for skewed keys: size-checked broadcast, salted joins and pair counts without materialising pairs."""
+"""Joins for skewed keys: salted joins and pair counts without materialising pairs.
+
+Other joins are plain ``DataFrame.join``: with adaptive execution Spark measures both sides in bytes
+while it runs, broadcasts a small one and splits skewed partitions.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +14,6 @@ from pyspark.sql import functions as F
 from fathom.operators.stats import attach_scalars
 
 
-def broadcast_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``small`` only when its row count is at most ``max_rows``; otherwise a shuffle join."""
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return big.join(F.broadcast(small), list(on), how)
-    return big.join(small, list(on), how)
-
-
 def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows (at most 1 / min_share keys)."""
     total = df.agg(F.count(F.lit(1)).alias("__t"))
@@ -27,16 +24,20 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, salts: int = 16, min_share: float = 0.01, how: str = "inner"
 ) -> DataFrame:
-    """Equi-join equal to ``left.join(right, key, how)`` that spreads hot keys over ``salts`` tasks.
+    """The rows of ``left.join(right, key, how)``, with hot keys spread over ``salts`` tasks.
 
-    Left rows of hot keys get a salt from a hash of the row; right rows of hot keys are copied once
-    per salt.  Cold keys keep salt 0 and are not copied.  The hot-key list is bounded by
-    1 / min_share entries, so it is broadcast.
+    Left rows of hot keys take turns over the salts, so equal rows spread as well; right rows of hot
+    keys are copied once per salt.  Cold keys keep salt 0 and are not copied.  ``how`` is 'inner' or
+    'left': other joins would return the copies of right rows without a partner.  The hot-key list has
+    at most 1 / min_share entries, so it is broadcast.  ``left`` should be a table or stored result, so
+    that a repeated task numbers its rows as before.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     hot = F.broadcast(hot_keys(left, key, min_share).withColumn("__hot", F.lit(True)))
-    lh = left.join(hot, key, "left")
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    lh = lh.withColumn("__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))).drop("__hot")
+    turn = F.pmod(F.monotonically_increasing_id(), F.lit(salts))
+    lh = left.withColumn("__turn", turn).join(hot, key, "left")
+    lh = lh.withColumn("__salt", F.when(F.col("__hot"), F.col("__turn")).otherwise(F.lit(0))).drop("__hot", "__turn")
     rh = right.join(hot, key, "left")
     copies = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     rh = rh.withColumn("__salt", F.explode(copies)).drop("__hot")
@@ -52,16 +53,3 @@ def pair_counts(left: DataFrame, right: DataFrame, key: str, by: Sequence[str] =
     lc = left.groupBy(key, *by).agg(F.count(F.lit(1)).alias("__l"))
     rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("__r"))
     return lc.join(rc, key).groupBy(*by).agg(F.sum(F.col("__l") * F.col("__r")).cast("bigint").alias("pairs"))
-
-
-def adaptive_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join left to adaptive execution: with ``spark.sql.adaptive.skewJoin.enabled`` Spark splits
-    skewed partitions at run time and coalesces small ones; the result equals the plain join."""
-    return left.join(right, list(on), how)
-
-
-ADAPTIVE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-}

@@ -104,17 +104,8 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None, count_as: st
     return out.select(*[restore(c, df.schema[c].dataType).alias(c) for c in cols], *extra)
 
 
-def map_to_columns(df: DataFrame, col: str, keys: Sequence[str] | None = None, max_keys: int = 1000, keep: Sequence[str] = ()) -> DataFrame:
-    """One nullable column per map key; keys are discovered (bounded) when not given.
-
-    Discovery collects the distinct keys, refusing more than ``max_keys`` so a data-dependent
-    schema cannot grow without limit.
-    """
-    if keys is None:
-        found = df.select(F.explode(F.map_keys(col)).alias("k")).distinct().limit(max_keys + 1).collect()
-        if len(found) > max_keys:
-            raise ValueError(f"more than {max_keys} distinct keys in {col}; pass the keys explicitly")
-        keys = sorted(r.k for r in found)
+def map_to_columns(df: DataFrame, col: str, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One nullable column for each of the given map keys, after the columns in ``keep``."""
     return df.select(*keep, *[F.try_element_at(col, F.lit(k)).alias(k) for k in keys])
 
 

@@ -146,8 +146,13 @@ def first_event_timing(milestone_rows: DataFrame) -> DataFrame:
 
 
 def overview(rows: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Distinct hosts, clusters, complete configurations and sessions, and the row count."""
-    joined = rows.select("host", "cluster_id", "session_id").join(
+    """Distinct hosts, clusters, complete configurations and sessions, and the row count.
+
+    Rows are first counted per session and host, so that no event row takes part in the join or in
+    the distinct counts.
+    """
+    counted = rows.groupBy("cluster_id", "session_id", "host").agg(F.count(F.lit(1)).alias("rows"))
+    joined = counted.join(
         attributes.select("cluster_id", "driver_node_type_id", "node_type_id", "num_workers"), "cluster_id", "left"
     )
     return joined.agg(
@@ -155,7 +160,7 @@ def overview(rows: DataFrame, attributes: DataFrame) -> DataFrame:
         F.count_distinct("cluster_id").alias("clusters"),
         F.count_distinct("driver_node_type_id", "node_type_id", "num_workers").alias("configurations"),
         F.count_distinct("session_id").alias("sessions"),
-        F.count(F.lit(1)).alias("events"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("events"),
     )
 
 
@@ -356,17 +361,18 @@ def cluster_session_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def idle_gaps(rows: DataFrame, stop_type: str = "TERMINATED") -> DataFrame:
-    """Per session that ends with a stop event: seconds from its last stop to the next session's start.
+    """Per session whose last event is a stop event: seconds from that stop to the next session's start.
 
     Sessions are first reduced to one row each; the next session's start comes from a bucketed
     lead (sessions of a cluster start at distinct times), so no window holds a whole cluster.
     """
     per = rows.groupBy("cluster_id", "session_number").agg(
         F.min("session_start").alias("session_start"),
+        F.max("event_time").alias("last_event"),
         F.max(F.when(F.col("type") == stop_type, F.col("event_time"))).alias("stopped_at"),
     )
     nxt = next_time(per, "cluster_id", "session_start", "next_start")
-    gaps = nxt.filter(F.col("stopped_at").isNotNull() & F.col("next_start").isNotNull())
+    gaps = nxt.filter((F.col("stopped_at") == F.col("last_event")) & F.col("next_start").isNotNull())
     secs = F.floor((F.unix_micros("next_start") - F.unix_micros("stopped_at")) / F.lit(1_000_000)).cast("bigint")
     return gaps.select(
         "cluster_id",
@@ -506,7 +512,7 @@ def cluster_events_by_date(spark: SparkSession, base: str) -> DataFrame:
 
     path = f"{run_folder(spark, 'events_by_date')}/events"
     clean = clean_cluster_events(spark, base).withColumn("event_date", utc_date("event_time"))
-    write_partitioned(clean, path, ["event_date"])
+    write_partitioned(clean, path, ["event_date"], ["event_time", "cluster_id"])
     return spark.read.parquet(path).select(*CLEAN_COLUMNS, "event_date")
 
 

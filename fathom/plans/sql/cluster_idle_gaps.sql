@@ -21,7 +21,7 @@ WITH newest AS (
          CAST((epoch_us(event_time) - epoch_us(session_start)) // 1000000 AS BIGINT) AS seconds_elapsed
   FROM numbered WHERE session_number > 0 AND type IS NOT NULL
 ), per AS (
-  SELECT cluster_id, session_number, min(session_start) AS session_start,
+  SELECT cluster_id, session_number, min(session_start) AS session_start, max(event_time) AS last_event,
          max(CASE WHEN type = 'TERMINATED' THEN event_time END) AS stopped_at
   FROM rows GROUP BY cluster_id, session_number
 ), nxt AS (
@@ -29,4 +29,4 @@ WITH newest AS (
 )
 SELECT cluster_id, cluster_id || '_' || CAST(session_number AS VARCHAR) AS session_id, stopped_at, next_start,
        CAST((epoch_us(next_start) - epoch_us(stopped_at)) // 1000000 AS BIGINT) AS idle_seconds
-FROM nxt WHERE stopped_at IS NOT NULL AND next_start IS NOT NULL
+FROM nxt WHERE stopped_at = last_event AND next_start IS NOT NULL

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from fathom.operators.stats import attach_scalars
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], within: Sequence[str], mode: str = "overwrite") -> None:
     """Write a table partitioned by ``by``; each stored partition holds only rows of its values.
 
-    Rows are range-partitioned on the partition columns first, so each task writes few partition
-    folders and a large partition value is split over several tasks instead of one.
+    Rows are range-partitioned on ``by`` and then on the finer columns ``within``: a task writes few
+    partition folders, and one value with a large share of the rows is written by several tasks.
     """
-    df.repartitionByRange(*by).write.mode(mode).partitionBy(*by).parquet(path)
+    df.repartitionByRange(*by, *within).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def input_bytes(spark: SparkSession, path: str, glob: str = "*.parquet") -> int:
@@ -30,14 +30,10 @@ def input_bytes(spark: SparkSession, path: str, glob: str = "*.parquet") -> int:
 def compact(spark: SparkSession, src: str, dst: str, target_bytes: int = 134_217_728) -> DataFrame:
     """Rewrite the parquet table at ``src`` into ``dst`` with about ``target_bytes`` per file.
 
-    The file count is ceil(input bytes / target).  Merging partitions needs no shuffle; only when
-    more files are wanted than there are read partitions is the data redistributed.
+    Rows are dealt evenly over ceil(input bytes / target) tasks, each of which writes one file.
     """
-    df = spark.read.parquet(src)
     n = max(1, math.ceil(input_bytes(spark, src) / target_bytes))
-    current = df.rdd.getNumPartitions()
-    out = df.coalesce(n) if n <= current else df.repartition(n)
-    out.write.mode("overwrite").parquet(dst)
+    spark.read.parquet(src).repartition(n).write.mode("overwrite").parquet(dst)
     return spark.read.parquet(dst)
 
 
@@ -100,23 +96,39 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Exactly one CSV data file with a header; RFC-style quoting of commas, quotes and line breaks.
-
-    All rows stream through one writer task (never collected into memory).
-    """
+def write_csv(df: DataFrame, path: str) -> None:
+    """CSV files with a header that :func:`read_csv_strings` reads back value for value."""
     (
-        df.coalesce(1)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("header", "true")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
 
 
+def write_single_csv(df: DataFrame, path: str) -> None:
+    """Exactly one CSV data file with a header; RFC-style quoting of commas, quotes and line breaks.
+
+    ``df`` is computed in parallel; its rows then stream through one writer task, never collected.
+    """
+    write_csv(df.repartition(1), path)
+
+
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV written by :func:`write_single_csv` with every column as text."""
-    return spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").option(
-        "inferSchema", "false"
-    ).csv(path)
+    """Read CSV files of :func:`write_csv` with every column as text, outer spaces and empty texts included.
+
+    The writer leaves NULL unquoted and quotes an empty text; a NUL character stands for the former here.
+    """
+    return (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("inferSchema", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", "\u0000")
+        .csv(path)
+    )

@@ -40,8 +40,8 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of text files (column ``value``), blank lines dropped."""
-    return spark.read.text(path).filter(F.trim("value") != "")
+    """One row per line of text files (column ``value``), blank lines included."""
+    return spark.read.text(path)
 
 
 def typed_records(df: DataFrame, json_col: str, schema: str, keep: list[str] | None = None) -> DataFrame:
@@ -61,20 +61,23 @@ def file_inventory(spark: SparkSession, root: str, glob: str = "*", recursive: b
 
 
 def read_images(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded images as Spark image records; ``label=N`` folders become an integer ``label`` column."""
-    imgs = spark.read.format("image").option("dropInvalid", "true").load(root)
+    """Decoded images as Spark image records; ``label=N`` folders become an integer ``label`` column.
+
+    A file that cannot be decoded keeps its row, with its path in ``image.origin`` and a text in ``error``.
+    """
+    imgs = spark.read.format("image").option("dropInvalid", "false").load(root)
+    imgs = imgs.withColumn("error", F.when(F.col("image.height") < 0, F.lit("not a readable image")))
     label = F.regexp_extract("image.origin", r"label=(-?[0-9]+)", 1)
     return imgs.withColumn("label", F.when(label != "", label.cast("int")))
 
 
 def fetch_children(
-    parents: DataFrame, id_col: str, fetch_factory: Callable[[], Callable[[object], list[dict]]], schema: T.StructType, cap: int | None = None
+    parents: DataFrame, id_col: str, fetch_factory: Callable[[], Callable[[object], list[dict]]], schema: T.StructType
 ) -> DataFrame:
     """Each parent's child records from an injected client (one client per partition).
 
-    ``fetch(parent_id)`` returns a list of dicts with the fields of ``schema`` (minus ``id_col``);
-    at most ``cap`` children are kept per parent when a cap is given.  Failures become a row with
-    an ``error`` text.  Calls repeat when tasks retry, so the client must be read-only.
+    ``fetch(parent_id)`` returns a list of dicts with the fields of ``schema`` (minus ``id_col``),
+    all of which are kept.  Failures become a row with an ``error`` text.  Calls repeat when tasks retry, so the client must be read-only.
     """
     out_schema = T.StructType([T.StructField(id_col, parents.schema[id_col].dataType)] + list(schema.fields) + [T.StructField("error", T.StringType())])
 
@@ -84,8 +87,7 @@ def fetch_children(
             rows = []
             for pid in pdf[id_col]:
                 try:
-                    children = fetch(pid)
-                    for child in children[:cap] if cap else children:
+                    for child in fetch(pid):
                         rows.append({id_col: pid, **{f.name: child.get(f.name) for f in schema.fields}, "error": None})
                 except Exception as err:
                     rows.append({id_col: pid, **{f.name: None for f in schema.fields}, "error": f"{type(err).__name__}: {err}"})

@@ -41,7 +41,7 @@ def normalize_metric(metrics: DataFrame, keep: list[str]) -> DataFrame:
         "host",
         "ip",
         F.get(parts, 0).alias("metric"),
-        F.when(F.size(parts) > 1, F.array_join(F.slice(parts, 2, 100), ".")).alias("instance"),
+        F.when(F.size(parts) > 1, F.array_join(F.slice(parts, 2, F.size(parts)), ".")).alias("instance"),
         F.when(numeric, F.lit("gauge")).otherwise(F.lit("text")).alias("kind"),
         value.alias("value"),
         F.col("m._VAL").alias("raw_value"),

@@ -26,7 +26,26 @@ def test_csv_json_lines_round_trip(spark, tmp_path):
     view = files.file_view(spark, "made_up_json", "json", str(tmp_path / "json"))
     assert spark.sql("SELECT count(*) FROM made_up_json").first()[0] == 2 and view.count() == 2
     (tmp_path / "lines.txt").write_text("NATION_A\n\nNATION_B\n")
-    assert [r.value for r in files.read_lines(spark, str(tmp_path / "lines.txt")).collect()] == ["NATION_A", "NATION_B"]
+    assert [r.value for r in files.read_lines(spark, str(tmp_path / "lines.txt")).collect()] == ["NATION_A", "", "NATION_B"]
+
+
+def test_csv_keeps_spaces_empty_texts_and_nulls(spark, tmp_path):
+    odd = [(" Ann ", ""), (None, " "), ("", None), ('"', ",\r\n"), ("\\", "\ttab")]
+    df = spark.createDataFrame(odd, "a string, b string")
+    file_sinks.write_single_csv(df, str(tmp_path / "csv"))
+    back = file_sinks.read_csv_strings(spark, str(tmp_path / "csv"))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(odd, key=repr)
+
+
+def test_one_large_partition_value_is_written_by_several_tasks(spark, tmp_path):
+    df = spark.range(0, 40_000).select(F.when(F.col("id") < 36_000, "hot").otherwise("cold").alias("day"), "id", F.sha2(F.col("id").cast("string"), 512).alias("pad"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        file_sinks.write_partitioned(df, str(tmp_path / "days"), ["day"], ["id"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(list((tmp_path / "days" / "day=hot").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 40_000
 
 
 def test_typed_records_and_lineage(spark):
@@ -50,6 +69,11 @@ def test_file_inventory_images_and_metadata(spark, tmp_path):
         d = tmp_path / "imgs" / f"label={label}"
         d.mkdir(parents=True)
         _png(d / f"p{label}.png")
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    (broken / "made_up.png").write_bytes(b"not an image")
+    bad = files.read_images(spark, str(broken)).first()
+    assert bad.error and bad.image.origin.endswith("made_up.png")
     inv = files.file_inventory(spark, str(tmp_path / "imgs"), "*.png").collect()
     assert len(inv) == 2 and all("imgs" in r.segments for r in inv)
     imgs = sorted((r.label, r.image.width, r.image.nChannels, bytes(r.image.data)[:3]) for r in files.read_images(spark, str(tmp_path / "imgs")).collect())
@@ -71,8 +95,8 @@ def test_fetch_children_and_udfs(spark):
                 raise ConnectionError("made-up outage")
             return [{"event": f"e{pid}.{i}"} for i in range(5)]
         return fetch
-    out = files.fetch_children(parents, "pid", client, T.StructType([T.StructField("event", T.StringType())]), cap=2).collect()
-    assert sorted(r.event for r in out if r.event) == ["e1.0", "e1.1", "e2.0", "e2.1"] and [r.pid for r in out if r.error] == [3]
+    out = files.fetch_children(parents, "pid", client, T.StructType([T.StructField("event", T.StringType())])).collect()
+    assert sorted(r.event for r in out if r.event) == [f"e{p}.{i}" for p in (1, 2) for i in range(5)] and [r.pid for r in out if r.error] == [3]
     scale = udfs.parameterized_udf(lambda x, factor: {"v": x * factor}, "struct<v: double>", factor=2.5)
     assert spark.createDataFrame([(2.0,)], "x double").select(scale("x").alias("s")).first().s.v == 5.0
     udfs.register_sql_function(spark, "made_up_double", lambda x: x * 2, "long")
@@ -91,7 +115,7 @@ def test_catalog_tables(spark, tmp_path):
 
 def test_map_columns_flags_and_generators(spark):
     df = spark.createDataFrame([({"a": "1"},), ({"b": "2", "a": "3"},), (None,)], "m map<string,string>")
-    out = rows.map_to_columns(df, "m")
+    out = rows.map_to_columns(df, "m", ["a", "b"])
     assert out.columns == ["a", "b"] and sorted(map(tuple, out.collect()), key=repr) == sorted([("1", None), ("3", "2"), (None, None)], key=repr)
     people = spark.createDataFrame([("x@corp", False), ("y@home", True), (None, None)], "email string, exempt boolean")
     flagged = rows.flag_by_rules(people, {"corp": F.col("email").endswith("@corp"), "y": F.col("email").startswith("y")}, {"y": F.col("exempt")})

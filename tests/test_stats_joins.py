@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fathom.operators import joins, stats
@@ -76,11 +77,10 @@ def test_running_total_over_one_long_series(spark):
     assert max(r.v_running for r in grouped if r.g == "0") == sum(t % 7 for t in range(0, 3000, 2))
 
 
-def test_broadcast_only_below_the_bound(spark):
-    big = spark.range(0, 1000).withColumnRenamed("id", "k")
-    small = spark.range(0, 50).withColumnRenamed("id", "k")
-    hinted = joins.broadcast_join(big, small, ["k"], max_rows=100)
-    plain = joins.broadcast_join(big, small, ["k"], max_rows=10)
-    assert "ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" not in plain._jdf.queryExecution().analyzed().toString()
-    assert hinted.count() == plain.count() == joins.adaptive_join(big, small, ["k"]).count() == 50
+def test_salted_left_join_keeps_unmatched_rows_and_maps(spark):
+    left = spark.createDataFrame([("hot", {"a": "1"})] * 40 + [("gone", {"a": "2"})] * 40, "k string, details map<string,string>")
+    right = spark.createDataFrame([("hot", 1), ("other", 2)], "k string, w int")
+    got = joins.salted_join(left, right, "k", salts=4, min_share=0.1, how="left").groupBy("k", "w").count().collect()
+    assert sorted(map(tuple, got), key=repr) == [("gone", None, 40), ("hot", 1, 40)]
+    with pytest.raises(ValueError):
+        joins.salted_join(left, right, "k", how="full")
