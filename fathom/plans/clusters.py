@@ -54,8 +54,8 @@ def clean_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_attributes(snapshots: DataFrame) -> DataFrame:
-    """One attribute row per cluster from its newest snapshot.
+def latest_attributes(snapshots: DataFrame, by: Sequence[str] = ("cluster_id",)) -> DataFrame:
+    """One attribute row per cluster, or per value of ``by``, from its newest snapshot.
 
     Ties on load_dt go to the greatest row by the output columns (NULL lowest).  A ``max`` over a
     struct is a partial aggregate, so a cluster with many snapshots never lands whole in one task.
@@ -72,7 +72,7 @@ def latest_attributes(snapshots: DataFrame) -> DataFrame:
         F.col("state"),
         F.col("host"),
     ]
-    best = snapshots.groupBy("cluster_id").agg(F.max(F.struct(*fields)).alias("s"))
+    best = snapshots.groupBy(*by).agg(F.max(F.struct(*fields)).alias("s"))
     return best.select(
         "cluster_id",
         "s.cluster_name",
@@ -164,6 +164,43 @@ def overview(rows: DataFrame, attributes: DataFrame) -> DataFrame:
     )
 
 
+def uptime_by_config(clean: DataFrame, attributes: DataFrame, stop_types: Sequence[str] = ("TERMINATING", "TERMINATED")) -> DataFrame:
+    """Per configuration: clusters, sessions and the seconds they ran.
+
+    A session runs from its start marker to its first stop event, or to its last event without one.
+    Sessions are added up per cluster before the attributes are joined.
+    """
+    config = ["node_type_id", "driver_node_type_id", "num_workers"]
+    numbered = sessionize(clean, "cluster_id", "event_time", F.col("type").isin(list(START_MARKERS))).where("session_number > 0")
+    sessions = numbered.groupBy("cluster_id", "session_number").agg(
+        F.min("session_start").alias("start"),
+        F.coalesce(F.min(F.when(F.col("type").isin(list(stop_types)), F.col("event_time"))), F.max("event_time")).alias("stop"),
+    )
+    seconds = F.floor((F.unix_micros("stop") - F.unix_micros("start")) / 1_000_000)
+    per_cluster = sessions.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("sessions"), F.sum(seconds).alias("seconds"))
+    return per_cluster.join(attributes.select("cluster_id", *config), "cluster_id", "left").groupBy(*config).agg(
+        F.count(F.lit(1)).alias("clusters"), F.sum("sessions").alias("sessions"), F.sum("seconds").cast("bigint").alias("running_seconds")
+    )
+
+
+def config_in_force(clean: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every event with the configuration of its cluster's newest snapshot at or before it.
+
+    Snapshot times take part as the markers of a session count, whose latest marker at or before an
+    event is the time of the snapshot to attach.  No task holds a whole cluster's events.
+    """
+    columns = ["cluster_id", "event_time", "type", "host"]
+    config = ["cluster_name", "driver_node_type_id", "node_type_id", "num_workers", "autoscale_min", "autoscale_max", "spark_version"]
+    states = latest_attributes(snapshots, ["cluster_id", "load_dt"]).select("cluster_id", F.col("load_dt").alias("snapshot_dt"), *config)
+    events = clean.select(*columns, F.lit(False).alias("is_snapshot"))
+    placed = F.col("cluster_id").isNotNull() & F.col("event_time").isNotNull()
+    times = states.select("cluster_id", F.col("snapshot_dt").alias("event_time"), F.lit(True).alias("is_snapshot"))
+    both = events.where(placed).unionByName(times.where(placed), allowMissingColumns=True)
+    dated = sessionize(both, "cluster_id", "event_time", F.col("is_snapshot"), start="snapshot_dt").where(~F.col("is_snapshot"))
+    dated = dated.select(*columns, "snapshot_dt").unionByName(events.where(~placed).select(*columns), allowMissingColumns=True)
+    return dated.join(states, ["cluster_id", "snapshot_dt"], "left").select(*columns, *config, "snapshot_dt")
+
+
 def host_summary(clean: DataFrame) -> DataFrame:
     """Per host: distinct clusters, distinct typed events (maps by entries) and rows.
 
@@ -388,6 +425,16 @@ def cluster_idle_gaps(spark: SparkSession, base: str) -> DataFrame:
     return idle_gaps(session_rows(_checkpointed_clean(spark, base)))
 
 
+def cluster_uptime_by_config(spark: SparkSession, base: str) -> DataFrame:
+    """Total running seconds per cluster configuration, to price configurations."""
+    return uptime_by_config(_checkpointed_clean(spark, base), latest_cluster_attributes(spark, base))
+
+
+def event_config_in_force(spark: SparkSession, base: str) -> DataFrame:
+    """Every event with the configuration its cluster had then, to trace failures to configurations."""
+    return config_in_force(_checkpointed_clean(spark, base), _snapshots(spark, base))
+
+
 def milestone_overview(spark: SparkSession, base: str) -> DataFrame:
     """Headline counts of the sessionized event rows."""
     rows = session_rows(_checkpointed_clean(spark, base))
@@ -609,6 +656,8 @@ def append_evolving_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 
 JOBS = JOBS + (
+    "cluster_uptime_by_config",
+    "event_config_in_force",
     "cluster_events_by_date",
     "cluster_events_clustered",
     "compact_cluster_events",

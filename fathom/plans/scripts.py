@@ -161,7 +161,32 @@ def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def readiness(scripts: DataFrame, results: DataFrame) -> DataFrame:
+    """Per script path: statements, conversion results, the errors that block it, and its state."""
+    statements = split_statements(scripts).groupBy("path").agg(F.count(F.lit(1)).alias("statements"))
+    known = scripts.select("path").distinct().join(statements, "path", "left").withColumn("known", F.lit(True))
+    good = status_of() == "1. good"
+    converted = results.groupBy(F.col("file_path").alias("path")).agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count(F.when(good, F.lit(1))).alias("good"),
+        F.sort_array(F.collect_set(F.when(~good, F.col("error_class")))).alias("blocking_errors"),
+        F.max("insert_dt").alias("last_converted"),
+    )
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    joined = known.join(converted, "path", "full").where("path IS NOT NULL")
+    state = (F.when(F.col("known").isNull(), "no script").when(F.col("results").isNull(), "not begun")
+             .when(F.col("good") == F.col("results"), "ready").otherwise("blocked"))
+    return joined.select("path", count("statements"), count("results"), count("good"),
+                         F.coalesce("blocking_errors", F.array().cast("array<string>")).alias("blocking_errors"), "last_converted", state.alias("state"))
+
+
+def migration_readiness(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each script's conversion is complete, blocked or not begun, and by which errors."""
+    return readiness(read_table(spark, base, "sql_scripts"), read_table(spark, base, "conversion_results"))
+
+
 JOBS = (
+    "migration_readiness",
     "script_inventory",
     "script_digests",
     "script_data_uris",

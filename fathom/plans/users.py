@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from fathom.functions.strings import default_blank, digits_only, mask_postal
 from fathom.functions.time import utc_date
 from fathom.operators import changes, quality, stats, windows
-from fathom.operators.stats import attach_scalars
-from fathom.session import run_folder
+from fathom.operators.stats import attach_scalars, exact_quantiles
+from fathom.session import cut_lineage, run_folder
 from fathom.sinks.files import read_csv_strings, write_single_csv
 from fathom.sources.tables import read_table
 
@@ -598,6 +598,77 @@ def agent_keyword_family(spark: SparkSession, base: str) -> DataFrame:
     return keyword_families(_t(spark, base, "app_users"))
 
 
+def churn_by_category(updates: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per user category and UTC month: distinct users with a deletion in the change feed."""
+    deleted = updates.where(F.lower(F.trim("op")) == "delete").select("user_id", F.trunc(utc_date("changed_at"), "MM").alias("month")).distinct()
+    joined = deleted.join(categories.select("user_id", "category").distinct(), "user_id", "left")
+    return joined.groupBy("category", "month").agg(F.count("user_id").alias("deleted_users"))
+
+
+def user_churn_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Users deleted per month and category."""
+    return churn_by_category(_t(spark, base, "user_updates"), user_category(spark, base))
+
+
+#: Statuses, in lower case, that finish a request.
+FINAL_STATUSES = ("approved", "denied", "cancelled")
+
+
+def latency_by_source(requests: DataFrame, status_changes: DataFrame) -> DataFrame:
+    """Per revenue source: requests, finished ones, and mean, median and longest seconds to their final status.
+
+    A request is finished if its latest status change is final; a reopened one is open again.
+    """
+    source = F.lower(F.rtrim("revenue_source")).alias("revenue_source")
+    once = requests.groupBy("request_id").agg(F.min("created_at").alias("created_at"), F.min(source).alias("revenue_source"))
+    latest = status_changes.groupBy("request_id").agg(F.max(F.struct("changed_at", "change_id", "status")).alias("last"))
+    final = F.lower(F.trim("last.status")).isin(*FINAL_STATUSES)
+    seconds = (F.unix_micros("last.changed_at") - F.unix_micros("created_at")) / 1_000_000
+    timed = cut_lineage(once.join(latest, "request_id", "left").select("revenue_source", F.when(final, seconds).alias("seconds")))
+    medians = exact_quantiles(timed, ["revenue_source"], "seconds", [0.5]).select(
+        F.col("revenue_source").alias("of_source"), F.get("quantiles", F.lit(0)).alias("median_seconds"))
+    totals = timed.groupBy("revenue_source").agg(
+        F.count(F.lit(1)).alias("requests"), F.count("seconds").alias("finished"), F.avg("seconds").alias("mean_seconds"), F.max("seconds").alias("max_seconds"))
+    return totals.join(medians, F.col("revenue_source").eqNullSafe(F.col("of_source")), "left").select(
+        "revenue_source", "requests", "finished", "mean_seconds", "median_seconds", "max_seconds")
+
+
+def request_latency_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Time from creation to final status per revenue source."""
+    return latency_by_source(_t(spark, base, "user_requests"), _t(spark, base, "request_status_changes"))
+
+
+def _digits(column: str) -> F.Column:
+    return F.length(F.regexp_replace(column, "[^0-9]", ""))
+
+
+def usable_contacts() -> dict[str, F.Column]:
+    """Per contact column, when its value is usable."""
+    return {"email": F.col("email").rlike("[^ ]"), "office_phone": _digits("office_phone") >= 10, "zip": _digits("zip") >= 5}
+
+
+def fill_contacts(users: DataFrame, updates: DataFrame) -> DataFrame:
+    """Users whose unusable contact details take the newest usable value of the change feed.
+
+    All other columns stay as they are; ``filled`` lists the columns that took a value, sorted.
+    """
+    usable = usable_contacts()
+    newest = updates.where(F.lower(F.trim("op")) == "upsert").groupBy("user_id").agg(
+        *[F.max(F.when(ok, F.struct("changed_at", "update_id", c)))[c].alias(f"new_{c}") for c, ok in usable.items()])
+    joined = users.distinct().join(newest, "user_id", "left")
+    takes = {c: ~F.coalesce(ok, F.lit(False)) & F.col(f"new_{c}").isNotNull() for c, ok in usable.items()}
+    filled = F.array_compact(F.array(*[F.when(take, F.lit(c)) for c, take in takes.items()]))
+    return joined.select(
+        *[F.when(takes[c], F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) if c in takes else F.col(c) for c in users.columns], filled.alias("filled"))
+
+
+def fill_missing_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """Write the user table with missing contact details filled from the change feed, and report them."""
+    path = f"{run_folder(spark, 'user_contacts')}/users"
+    fill_contacts(_t(spark, base, "app_users"), _t(spark, base, "user_updates")).write.parquet(path)
+    return spark.read.parquet(path).select("user_id", "email", "zip", "office_phone", "filled")
+
+
 def users_as_json(spark: SparkSession, base: str) -> DataFrame:
     """User rows as JSON objects (NULL fields omitted)."""
     u = _t(spark, base, "app_users")
@@ -651,24 +722,36 @@ def refresh_dimension(current: DataFrame | None, fresh: DataFrame) -> DataFrame:
     return changes.upsert_changed(current, fresh, ["user_id"], DIMENSION_TRACKED, blank_is_null=())
 
 
-def refresh_user_dimension(spark: SparkSession, base: str) -> DataFrame:
-    """Nightly rebuild of the reporting user dimension, merged so that only changed rows are rewritten.
+def updated_users(users: DataFrame, updates: DataFrame) -> DataFrame:
+    """The user table, all columns, after the latest upsert of every user in the change feed."""
+    state = apply_changes(users, updates).drop("action")
+    return state.join(users.drop(*TRACKED), "user_id", "left").select(*users.columns)
+
 
-    Stages and cleanses users, fills states from zip prefixes, flags internal accounts, assigns
-    categories, attaches provider numbers, refreshes activity from the resume mark, adds request
-    totals and daily rates, and merges the result into the stored dimension (empty on the first
-    run).  The next state is written to a new path and read back with an action per user.
+def refresh_user_dimension(spark: SparkSession, base: str, previous: DataFrame | None = None) -> DataFrame:
+    """Nightly rebuild of the reporting user dimension, merged into the stored one.
+
+    Applies the change feed to the users, cleanses them, fills states from zip prefixes, flags internal
+    accounts, assigns categories, attaches provider numbers, refreshes activity from the resume mark,
+    and adds request totals and daily rates.  ``previous`` is the result of the run before; without it,
+    the dimension of the users before the change feed is built and stored first.  Only rows with a
+    difference change; ``action`` tells which.  The next state is written to a new path and read back.
     """
-    fresh = build_dimension(
-        _t(spark, base, "app_users"), _t(spark, base, "user_identifiers"), _t(spark, base, "user_requests"),
-        _t(spark, base, "refresh_runs"), RATES_AS_OF,
-    )
-    path = f"{run_folder(spark, 'user_dimension')}/dimension"
-    refresh_dimension(None, fresh).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder = run_folder(spark, "user_dimension")
+    users = _t(spark, base, "app_users")
+    others = [_t(spark, base, name) for name in ("user_identifiers", "user_requests", "refresh_runs")]
+    if previous is None:
+        refresh_dimension(None, build_dimension(users, *others, RATES_AS_OF)).write.parquet(f"{folder}/previous")
+        previous = spark.read.parquet(f"{folder}/previous")
+    now = cut_lineage(updated_users(users, _t(spark, base, "user_updates")))
+    refresh_dimension(previous, build_dimension(now, *others, RATES_AS_OF)).write.parquet(f"{folder}/dimension")
+    return spark.read.parquet(f"{folder}/dimension")
 
 
 JOBS = (
+    "user_churn_by_category",
+    "request_latency_by_source",
+    "fill_missing_contacts",
     "export_users_csv",
     "refresh_user_dimension",
     "cleanse_users",

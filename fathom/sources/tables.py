@@ -58,6 +58,7 @@ SCHEMAS: dict[str, str] = {
         "request_id BIGINT, creator_user_id BIGINT, created_at TIMESTAMP, revenue_source STRING, "
         "is_real BOOLEAN, api_client STRING, drug_name STRING, status STRING"
     ),
+    "request_status_changes": "change_id BIGINT, request_id BIGINT, changed_at TIMESTAMP, status STRING",
     "refresh_runs": "run_id BIGINT, start_time TIMESTAMP, end_time TIMESTAMP, max_request_id BIGINT",
     "staff_reports": "report_id BIGINT, fetched_at TIMESTAMP, status_code INT, body STRING",
     "page_referrals": (

@@ -235,3 +235,14 @@ def test_tile_plan_has_one_task_per_mosaic_index(spark, sf0001):
     images = imaging.image_rows(spark, sf0001).count()
     assert len(tasks) == 4 * images
     assert {t.m for t in tasks} == {1, 2, 3, 4} and all(list(t.patch_starts) == [0, 2] for t in tasks)
+
+
+def test_dimension_refresh_merges_into_the_stored_one(spark, sf001):
+    from fathom.plans import users
+
+    first = users.refresh_user_dimension(spark, sf001)
+    expected = {r.action: r["count"] for r in users.apply_user_changes(spark, sf001).groupBy("action").count().collect()}
+    got = {r.action: r["count"] for r in first.groupBy("action").count().collect()}
+    assert got["inserted"] == expected["inserted"] and got["updated"] > 0 and sum(got.values()) == sum(expected.values())
+    again = users.refresh_user_dimension(spark, sf001, previous=first)
+    assert {r.action for r in again.select("action").distinct().collect()} == {"unchanged"}
