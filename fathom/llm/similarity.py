@@ -72,6 +72,11 @@ def shingle_sets(texts: DataFrame, words: int, part: float) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, digest long, shingles array<long>")
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and two independent 64-bit sums over them: equal for equal sets, whatever their order."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a", F.lit(1)))).first())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(doc_id, component)`` for every document in ``edges (a, b)``: the smallest id that it is connected to.
 
@@ -79,6 +84,7 @@ def components(edges: DataFrame) -> DataFrame:
     smaller ones, until every document hangs on the smallest of its component.
     """
     edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "edges")
+    before = _fingerprint(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -86,9 +92,10 @@ def components(edges: DataFrame) -> DataFrame:
         down = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(down, "a").select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("e"))
         after = stored(small.select("e.a", F.col("e.m").alias("b")).where("a <> b").distinct(), "edges")
-        if after.exceptAll(edges).isEmpty() and edges.exceptAll(after).isEmpty():
+        mark = _fingerprint(after)
+        if mark == before:
             return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
-        edges = after
+        edges, before = after, mark
 
 
 def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
