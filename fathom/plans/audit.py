@@ -16,7 +16,7 @@ from fathom.functions.time import parse_event_time, utc_date
 from fathom.operators import stats
 from fathom.session import run_folder
 from fathom.sources.tables import AUDIT_RECORD, read_table
-from fathom.streaming.ingest import force_load, load_once
+from fathom.streaming.ingest import force_load, ingest_historical, ingest_incremental, load_once
 
 RECORD_FIELDS = (
     "additionalEventData", "apiVersion", "awsRegion", "errorCode", "errorMessage", "eventID", "eventName",
@@ -351,6 +351,16 @@ def load_audit_once(spark: SparkSession, root: str, target: str, checkpoint: str
     ).awaitTermination()
 
 
+def load_audit_history(spark: SparkSession, root: str, target: str, checkpoint: str, rename: tuple[str, str] | None = None) -> None:
+    """First load of a target: every audit file landed below ``root`` so far."""
+    ingest_historical(spark, root, ENVELOPE_SCHEMA, target, checkpoint, landed_records(rename), glob=AUDIT_FILE_GLOB, recursive=True)
+
+
+def load_new_audit_files(spark: SparkSession, root: str, target: str, checkpoint: str, rename: tuple[str, str] | None = None) -> None:
+    """Resume after the history load: only audit files that landed since the last run."""
+    ingest_incremental(spark, root, ENVELOPE_SCHEMA, target, checkpoint, landed_records(rename), glob=AUDIT_FILE_GLOB, recursive=True)
+
+
 def force_reload_audit(spark: SparkSession, root: str, target: str, rename: tuple[str, str] | None = None) -> None:
     """Reload every audit file landed below ``root`` into ``target``, appending duplicates on purpose."""
     force_load(spark, root, ENVELOPE_SCHEMA, target, landed_records(rename), glob=AUDIT_FILE_GLOB, recursive=True)

@@ -17,8 +17,8 @@ from fathom.functions.json import drop_json_keys
 from fathom.functions.strings import fallback_code
 from fathom.functions.time import local_wallclock, utc_date, utc_offset_minutes
 from fathom.operators.changes import AmbiguousMatchError, upsert
-from fathom.operators.joins import pair_counts
-from fathom.operators.rows import comparable, distinct_rows, duplicate_groups, keep_latest, restore
+from fathom.operators.joins import pair_counts, salted_join
+from fathom.operators.rows import comparable, distinct_rows, duplicate_groups, keep_latest, number_events, restore
 from fathom.operators.sessions import next_time, session_elapsed, sessionize
 from fathom.operators.stats import attach_scalars, describe
 from fathom.session import cut_lineage, run_folder
@@ -435,6 +435,26 @@ def event_config_in_force(spark: SparkSession, base: str) -> DataFrame:
     return config_in_force(_checkpointed_clean(spark, base), _snapshots(spark, base))
 
 
+def numbered_cluster_events(spark: SparkSession, base: str) -> DataFrame:
+    """Every polled event with its position in its cluster's history, from 1."""
+    events = _raw(spark, base).select("cluster_id", "timestamp", "type", "host")
+    return number_events(events, "cluster_id", ["timestamp", "type", "host"])
+
+
+def name_events(raw: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Polled events with the newest name and node type of their cluster (NULL without a snapshot).
+
+    One shared cluster may hold a large part of all events, so hot clusters are joined by several tasks.
+    """
+    names = latest_attributes(snapshots).select("cluster_id", "cluster_name", "node_type_id")
+    return salted_join(raw.select("cluster_id", "timestamp", "type", "host"), names, "cluster_id", how="left")
+
+
+def named_cluster_events(spark: SparkSession, base: str) -> DataFrame:
+    """Every polled event with the current name and node type of its cluster."""
+    return name_events(_raw(spark, base), _snapshots(spark, base))
+
+
 def milestone_overview(spark: SparkSession, base: str) -> DataFrame:
     """Headline counts of the sessionized event rows."""
     rows = session_rows(_checkpointed_clean(spark, base))
@@ -656,6 +676,8 @@ def append_evolving_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 
 JOBS = JOBS + (
+    "numbered_cluster_events",
+    "named_cluster_events",
     "cluster_uptime_by_config",
     "event_config_in_force",
     "cluster_events_by_date",

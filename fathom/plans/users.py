@@ -563,6 +563,21 @@ def tiered_request_rates(spark: SparkSession, base: str) -> DataFrame:
     return tiered_rates(_t(spark, base, "user_requests"))
 
 
+def current_statuses(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Requests whose status is brought up to the newest known one of their history.
+
+    Requests without a usable history keep their status.  Changes at one time count by change id.
+    """
+    known = history.where("status IS NOT NULL AND changed_at IS NOT NULL AND request_id IS NOT NULL")
+    newest = known.groupBy("request_id").agg(F.max(F.struct("changed_at", "change_id", F.lower(F.trim("status")).alias("status")))["status"].alias("status"))
+    return changes.update_from(requests, newest, ["request_id"], {"status": F.col("s__status")})
+
+
+def requests_with_current_status(spark: SparkSession, base: str) -> DataFrame:
+    """The request table with each status taken from the newest entry of the status history."""
+    return current_statuses(_t(spark, base, "user_requests"), _t(spark, base, "request_status_changes"))
+
+
 def purge_cancelled_requests(spark: SparkSession, base: str) -> DataFrame:
     """Requests without the cancelled ones (unknown status stays)."""
     return changes.delete_where(_t(spark, base, "user_requests"), F.col("status") == "cancelled")
@@ -749,6 +764,7 @@ def refresh_user_dimension(spark: SparkSession, base: str, previous: DataFrame |
 
 
 JOBS = (
+    "requests_with_current_status",
     "user_churn_by_category",
     "request_latency_by_source",
     "fill_missing_contacts",
