@@ -154,6 +154,17 @@ def test_site_boilerplate(spark, none):
     assert got[90].text == "menu\nother" and got[91].text is None and lines.drop_boilerplate(none).count() == 0
 
 
+def test_copies_are_one_page_of_their_site(spark):
+    """Made-up pages: a third of the site are exact and near copies of one page, and five others share a note."""
+    copied = [" ".join(f"word{10 * k + i}" for i in range(12)) for k in range(6)]
+    pages = [(k, "\n".join(["menu", *copied, f"end{k % 7}"])) for k in range(35)]
+    pages += [(k, f"menu\nown line {k}" + "\nshared note" * (k < 105)) for k in range(100, 170)]
+    table = spark.createDataFrame([(k, text, "a") for k, text in pages], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(table).collect()}
+    assert got == {k: text.replace("menu\n", "").replace("\nshared note", "") for k, text in pages}
+    assert got == {r.doc_id: r.text for r in lines.clean_lines(table).collect()}
+
+
 def test_benchmark_leaks_with_other_values(spark, docs, none):
     question = "If Anna has 12 apples and Anna gives 3 apples to Bob, how many of the 12 apples are left with Anna?"
     changed = question.replace("Anna", "Carla").replace("12", "40").replace("Bob", "Dan")
