@@ -109,9 +109,10 @@ def _anchors(texts: DataFrame, unit: Unit) -> DataFrame:
 
 
 def _pieces(texts: DataFrame, unit: Unit, seed: int) -> DataFrame:
-    """``(doc_id, start, n, anchor, digest)``: the wanted windows of each text, cut where the anchor changes.
+    """``(doc_id, start, n, anchor, digest, again)``: the wanted windows of each text, cut where the anchor changes.
 
-    The third column says what is wanted: a list of anchors, or of windows as (start, n).
+    The third column says what is wanted: a list of anchors, or of windows as (start, n).  ``again`` marks
+    pieces that the same text has further to the front.
     """
 
     def step(batch, first, end, data, offsets):
@@ -140,11 +141,14 @@ def _pieces(texts: DataFrame, unit: Unit, seed: int) -> DataFrame:
         digest = mix(np.add.reduceat(content * powers[np.arange(len(wanted)) - np.repeat(starts, sizes)], starts))
         ids = batch.column(0).to_numpy()[first:end]
         at = wanted[starts]
+        again = np.ones(len(starts), bool)
+        again[np.unique(_named(w.owner[at], mix(anchor[starts]) + digest), return_index=True)[1]] = False
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids[w.owner[at]]), pa.array(w.place[at].astype(np.int32)), pa.array(sizes.astype(np.int32)),
-             pa.array(signed(anchor[starts])), pa.array(signed(digest))], ["doc_id", "start", "n", "anchor", "digest"])
+             pa.array(signed(anchor[starts])), pa.array(signed(digest)), pa.array(again)], ["doc_id", "start", "n", "anchor", "digest", "again"])
 
-    return texts.select("doc_id", "text", "wanted").mapInArrow(_batches(step), "doc_id long, start int, n int, anchor long, digest long")
+    kind = "doc_id long, start int, n int, anchor long, digest long, again boolean"
+    return texts.select("doc_id", "text", "wanted").mapInArrow(_batches(step), kind)
 
 
 def _cut(texts: DataFrame, unit: Unit, within: bool) -> DataFrame:
@@ -210,7 +214,11 @@ def remove_repeats(docs: DataFrame, unit: Unit, keep_first: bool, id_col: str =
         kinds = stored(kinds.withColumn("unclear", unclear).where("unclear OR times > 1"), "kinds")
         known = pieces.join(kinds.where("times > 1").select("anchor", "digest", F.col("first.doc_id").alias("first_id")), ["anchor", "digest"])
         covered.append((known.where("doc_id > first_id") if keep_first else known).select("doc_id", "start", "n"))
-        wanted = kinds.where("unclear").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.n")).alias("wanted"))
+        places = kinds.where("unclear").select("first.*")
+        if keep_first:  # an earlier document can have a part of a piece, which then leaves every place in this one
+            shared = kinds.where("unclear AND times > 1").select("anchor", "digest", F.col("first.doc_id").alias("doc_id"))
+            places = places.union(pieces.where("again").join(shared, ["anchor", "digest", "doc_id"]).select("doc_id", "start", "n"))
+        wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("wanted"))
 
     found = reduce(DataFrame.union, covered).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
     everything = F.lit(False) if keep_first else F.col("copies") > 1

@@ -77,7 +77,8 @@ def test_repeated_words(docs, made, none):
     assert repeats.remove_repeats(none, repeats.WORDS, keep_first=False).count() == 0
 
 
-def test_repeated_bytes(docs, made):
+def check_later_bytes_are_gone(docs, made):
+    """Compare with a plain search for 50-byte strings that an earlier document has."""
     first, got = {}, {r.doc_id: r for r in repeats.remove_repeats(docs, repeats.BYTES, keep_first=True).collect()}
     for k, text in sorted(made.items()):
         data = (text or "").encode()
@@ -86,6 +87,21 @@ def test_repeated_bytes(docs, made):
         assert sum(s.end - s.start for s in got[k].spans) == len(gone)
 
 
+def test_repeated_bytes(docs, made):
+    check_later_bytes_are_gone(docs, made)
+
+
+def test_later_document_has_a_passage_twice(spark):
+    """Made-up letters: the later document of each pair has a passage of the earlier one twice, each time in the same longer one."""
+    rng, made = random.Random(6), {}
+    draw = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    for k in range(0, 80, 2):
+        passage, before, after = draw(62), draw(40), draw(40)
+        made[k] = draw(90) + passage + draw(90)
+        made[k + 1] = draw(70) + before + passage + after + draw(70) + before + passage + after + draw(70)
+    check_later_bytes_are_gone(spark.createDataFrame(list(made.items()), "doc_id long, text string"), made)
+
+
 def test_near_duplicates(docs, made, none):
     lower = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
     sets = {k: [x.translate(lower) for x in words_of(t)] for k, t in made.items()}
