@@ -38,7 +38,7 @@ def _pages(docs: DataFrame, site_col: str, id_col: str, text_col: str) -> DataFr
     return stored(rows.join(copies, "doc_id", "left").select("site", page.alias("page"), "lines"), "pages")
 
 
-def boilerplate(docs: DataFrame, site_col: str, id_col: str = "doc_id", text_col: str = "text", share: float = 0.05, least_pages: int = 5) -> DataFrame:
+def boilerplate(docs: DataFrame, site_col: str, id_col: str = "doc_id", text_col: str = "text", share: float = 0.05, least_pages: int = 2) -> DataFrame:
     """``(site, pages, lines)``: the keys of each site's boilerplate lines.
 
     A line needs ``least_pages`` different pages as well as more than ``share`` of its site's different pages.
@@ -57,7 +57,7 @@ def _kept(text, lines):
 
 
 def clean_lines(docs: DataFrame, site_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
-                share: float = 0.05, least_pages: int = 5) -> DataFrame:
+                share: float = 0.05, least_pages: int = 2) -> DataFrame:
     """The same rows and columns, with boilerplate lines taken out of the text."""
     found = boilerplate(docs, site_col, id_col, text_col, share, least_pages).alias("found")
     joined = docs.alias("docs").join(found, F.col(f"docs.`{site_col}`").eqNullSafe(F.col("found.site")), "left")
@@ -66,7 +66,7 @@ def clean_lines(docs: DataFrame, site_col: str = "source", id_col: str = "doc_id
 
 
 def drop_boilerplate(docs: DataFrame, site_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
-                     share: float = 0.05, least_pages: int = 5) -> DataFrame:
+                     share: float = 0.05, least_pages: int = 2) -> DataFrame:
     """``doc_id``, ``site``, ``n_lines``, ``n_dropped`` and the remaining ``text`` of every row."""
     found = boilerplate(docs, site_col, id_col, text_col, share, least_pages).select(F.col("site").alias("of_site"), "lines")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(site_col).alias("site"), F.col(text_col).alias("text"))

@@ -170,6 +170,12 @@ def test_site_boilerplate(spark, none):
     assert got[90].text == "menu\nother" and got[91].text is None and lines.drop_boilerplate(none).count() == 0
 
 
+def test_small_sites_lose_shared_lines(spark):
+    pages = [(k, f"menu\nown line {k}", "abbccc"[k]) for k in range(6)]
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()}
+    assert got == {0: "menu\nown line 0"} | {k: f"own line {k}" for k in range(1, 6)}
+
+
 def test_copies_are_one_page_of_their_site(spark):
     """Made-up pages: a third of the site are exact and near copies of one page, and five others share a note."""
     copied = [" ".join(f"word{10 * k + i}" for i in range(12)) for k in range(6)]
