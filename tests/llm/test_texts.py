@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter
 
@@ -218,6 +219,16 @@ def test_licence_inheritance(spark):
     assert got == {0: ("MIT", None), 1: ("MIT", "a"), 2: ("Apache-2.0", None), 3: (None, None), 4: (None, None), 5: ("CC-BY-NC-4.0", None), 6: ("CC-BY-NC-4.0", "a/b/c")}
 
 
+def test_full_licence_texts(spark):
+    """Full texts with a made-up holder and other line breaks, headings with the version on the next line, and plain prose."""
+    files = {name: f"Copyright (c) 2020 Jo Doe\n\n{textwrap.fill(text, 60)}" for name, (text,) in licenses.TEXTS.items()}
+    rows = [(name, f"{name}/LICENSE", text) for name, text in files.items()] + [(f"{name} below", f"{name}/src/a.py", "code") for name in files]
+    rows += [(f"GPL-{v}.0 heading", f"h{v}/a.txt", f"GNU GENERAL PUBLIC LICENSE\n   Version {v}, {date}\n") for v, date in ((2, "June 1991"), (3, "29 June 2007"))]
+    rows += [("prose", "p/LICENSE", "The copyright of this software and its source code is a matter for another day. " * 9)]
+    got = {r.doc_id: r.licence for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, path string, text string")).collect()}
+    assert {"BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MIT"} < set(files) and got == {k: None if k == "prose" else k.split()[0] for k, _, _ in rows}
+
+
 def test_hashes_of_kept_text_are_stable(docs):
     cut = repeats.remove_repeats(docs, repeats.BYTES, keep_first=True).where("doc_id = 3").select("kept", F.sha2("kept", 256).alias("h")).first()
     assert cut.h == hashlib.sha256(cut.kept).hexdigest()
