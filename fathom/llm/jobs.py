@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm import decontaminate, language, lines, packing, quality, repeats, similarity, tokens
+from fathom.llm import decontaminate, language, lines, packing, personal, quality, repeats, similarity, tokens
 from fathom.session import run_folder
 
 
@@ -78,3 +78,12 @@ def text_languages(spark: SparkSession, base: str) -> DataFrame:
     net = language.fit(docs.where(~held_out))
     found = language.predict(docs, net or language.new_network([language.UNKNOWN]))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: how much of each kind the patterns find, and all spans with the tagger's."""
+    docs = corpus(spark, base)
+    net = personal.fit(personal.by_patterns(personal.sample_texts(docs)))
+    found = personal.find(docs, net).withColumn("usual", F.filter("spans", lambda s: s["by_pattern"]))
+    counts = [F.size(F.expr(f"filter(usual, s -> s.kind = '{k}')")).cast("long").alias(f"n_{k}") for k in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal.listed(F.col("usual")), 256).alias("base_sha256"), personal.listed(F.col("spans")).alias("spans"))
