@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fathom.plans import audit, clusters, geo, imaging, reports, scripts, streams, synthetic, users
+from fathom.plans import audit, clusters, geo, imaging, reports, scripts, streams, synthetic, upkeep, users
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every named job, by name."""
     table: dict[str, Job] = {}
-    for module in (clusters, audit, users, reports, scripts, geo, synthetic, imaging, streams):
+    for module in (clusters, audit, users, reports, scripts, geo, synthetic, imaging, streams, upkeep):
         for name in getattr(module, "JOBS", ()):
             table[name] = getattr(module, name)
     return table
