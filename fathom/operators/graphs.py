@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def undirected_weights(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    """Weight of every unordered pair (a < b), gathering edges both ways; self edges dropped."""
+def undirected_weights(edges: DataFrame, src: str, dst: str, weight: str | None = None) -> DataFrame:
+    """Weight of every unordered pair (a < b), gathering edges both ways; self edges dropped.  An edge weighs 1 without ``weight``."""
     e = edges.filter(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
     return e.groupBy(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")).agg(
-        F.count(F.lit(1)).alias("weight")
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("weight")
     )
 
 

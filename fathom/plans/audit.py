@@ -10,13 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fathom.functions.strings import format_percent
 from fathom.functions.time import parse_event_time, utc_date
 from fathom.operators import stats
 from fathom.session import run_folder
 from fathom.sources.tables import AUDIT_RECORD, read_table
-from fathom.streaming.ingest import force_load, ingest_historical, ingest_incremental, load_once
+from fathom.streaming.ingest import force_load, ingest_continuous, ingest_historical, ingest_incremental, load_once
 
 RECORD_FIELDS = (
     "additionalEventData", "apiVersion", "awsRegion", "errorCode", "errorMessage", "eventID", "eventName",
@@ -361,6 +362,14 @@ def load_new_audit_files(spark: SparkSession, root: str, target: str, checkpoint
     ingest_incremental(spark, root, ENVELOPE_SCHEMA, target, checkpoint, landed_records(rename), glob=AUDIT_FILE_GLOB, recursive=True)
 
 
+def follow_audit_files(
+    spark: SparkSession, root: str, target: str, checkpoint: str, progress: str, rename: tuple[str, str] | None = None, interval: str = "60 seconds", max_files: int = 1000
+) -> StreamingQuery:
+    """Keep loading audit files as they land below ``root``, with a row in ``progress`` for every batch; returns the running query."""
+    return ingest_continuous(spark, root, ENVELOPE_SCHEMA, target, checkpoint, landed_records(rename), interval, max_files,
+                             glob=AUDIT_FILE_GLOB, recursive=True, progress=progress)
+
+
 def force_reload_audit(spark: SparkSession, root: str, target: str, rename: tuple[str, str] | None = None) -> None:
     """Reload every audit file landed below ``root`` into ``target``, appending duplicates on purpose."""
     force_load(spark, root, ENVELOPE_SCHEMA, target, landed_records(rename), glob=AUDIT_FILE_GLOB, recursive=True)

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from fathom.streaming import sinks
+from fathom.streaming.results import LatestRows
 from fathom.streaming.sources import tail_table
 
 SCHEMA = "cluster_id string, timestamp bigint, type string"
@@ -51,3 +55,29 @@ def test_watch_files_lists_without_reading(spark, tmp_path):
     sinks.run(q, str(tmp_path / "ck")).awaitTermination()
     rows = spark.read.parquet(out).collect()
     assert sorted(r.length for r in rows) == [1, 2, 3] and all(isinstance(r.modification_time, dt.datetime) for r in rows)
+
+
+def test_results_merge_changes_and_survive_replays(spark, tmp_path):
+    results = LatestRows(spark, str(tmp_path / "r"), ["k"], merge_every=3)
+    frame = lambda rows: spark.createDataFrame(rows, "k string, n int")
+    for epoch in range(8):
+        rows = frame([("a", epoch), (None, 10 * epoch)] if epoch % 2 else [("b", epoch), ("b", epoch + 100)])
+        results.write(rows, epoch)
+        results.write(rows, epoch)  # the batch runs again after a failure
+    assert sorted(results.read().collect(), key=str) == sorted([("a", 7), (None, 70), ("b", 6), ("b", 106)], key=str)
+    since = spark.read.parquet(results._changes(results.base.latest()))
+    assert {r.epoch for r in since.select("epoch").distinct().collect()} <= {5, 6, 7}
+
+
+def test_lost_results_are_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        LatestRows(spark, str(tmp_path / "lost"), ["k"]).write(spark.createDataFrame([("a", 1)], "k string, n int"), 4)
+
+
+def test_a_batch_stores_only_its_own_keys(spark, tmp_path):
+    src, state, ck = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ck")
+    for rows in ([("a", 1, "X"), ("b", 1, "X")], [("b", 2, "Y")], [("b", 0, "Z"), ("b", 2, "Y")], [("a", 1, "X")]):
+        _append(spark, src, rows)
+        sinks.top_n_state(tail_table(spark, src, SCHEMA), "cluster_id", ["timestamp", "type"], 2, state, ck).awaitTermination()
+    written = spark.read.parquet(f"{state}/changes/0").select("epoch", "key.cluster_id").distinct().collect()
+    assert {tuple(r) for r in written} == {(0, "a"), (0, "b"), (1, "b")}
