@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fathom.functions.time import utc_date
 from fathom.operators import images
+from fathom.sources.files import labelled_images
 from fathom.sources.tables import read_table
 
 SIDE = 8
@@ -38,6 +39,13 @@ def image_structs(spark: SparkSession, base: str) -> DataFrame:
     return imgs.select("vec_id", "label", images.to_image_struct(images.gray_levels(F.col("embedding")), SIDE, SIDE).alias("image"))
 
 
+def labelled_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Image files named after their vector, in folders named after its label; any other folder name means no label."""
+    return labelled_images(spark, root).select(
+        F.expr("try_cast(name AS bigint)").alias("vec_id"), F.expr("try_cast(folder AS int)").alias("label"),
+        "readable", "height", "width", "nChannels", "mode", "data")
+
+
 #: Patch offsets inside a 4 x 4 tile and the patch side.
 PATCH_STARTS = (0, 2)
 PATCH_SIZE = 2

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fathom.functions.binary import content_digest, data_uri, detect_mime
 from fathom.functions.strings import format_percent
 from fathom.functions.time import utc_date
+from fathom.functions.udfs import extract_file_metadata
 from fathom.operators.stats import attach_scalars
-from fathom.session import run_folder
+from fathom.session import cut_lineage, run_folder
 from fathom.sinks.tables import audited_write, write_blobs
 from fathom.sources.tables import OPERATIONAL_TABLES, read_table
 
@@ -57,6 +62,51 @@ def tag_statements(statements: DataFrame) -> DataFrame:
     )
 
 
+_NO_WORD = r"[A-Za-z0-9_@#]"
+_COMMENT = re.compile(r"--[^\n]*|/\*.*?(?:\*/|\Z)", re.S)
+_NAMED = re.compile(rf"(?<!{_NO_WORD})(delete\s+from|into|update|merge|table|delete|from|join|using)(?!{_NO_WORD})(?=\s+([^\s,;()]+)(?:\s+(?:as\s+)?([^\s,;()]+))?)", re.I | re.A)
+_READS = ("from", "join", "using")
+
+
+def _plain(name: str) -> str:
+    return name.translate({ord("["): None, ord("]"): None}).lower()
+
+
+def tables_used(script: str) -> list[dict]:
+    """How often a script reads and writes each table that it names with its schema (``dbo.orders``).
+
+    ``UPDATE`` with an alias writes the table that carries the alias further on.
+    """
+    found = [(" ".join(m[1].lower().split()), m[2], m[3]) for m in _NAMED.finditer(_COMMENT.sub(" ", script))]
+    uses: dict[str, Counter] = defaultdict(Counter)
+    waiting: Counter = Counter()  # aliases that were updated and whose table has not come yet
+    for keyword, name, behind in found:
+        if "." in name:
+            uses[_plain(name)]["reads" if keyword in _READS else "writes"] += 1
+            if behind and keyword in ("from", "join", "delete from"):
+                uses[_plain(name)]["writes"] += waiting.pop(_plain(behind), 0)
+        elif keyword == "update":
+            waiting[_plain(name)] += 1
+    return [{"table_name": name, "reads": n["reads"], "writes": n["writes"]} for name, n in uses.items()]
+
+
+#: What :func:`tables_used` says of a table.
+USAGE = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("reads", T.LongType()), T.StructField("writes", T.LongType())])
+
+
+def table_usage(files: DataFrame, report: str) -> DataFrame:
+    """The tables that each script file reads and writes; files that can't be read as text are listed in the new folder ``report``."""
+    found = cut_lineage(extract_file_metadata(files, lambda _, content: tables_used(content.decode()), USAGE))
+    found.where("error IS NOT NULL").select("path", "error").write.parquet(report)
+    return found.where("error IS NULL").drop("error")
+
+
+def script_table_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Per script and table: how often the script reads and writes it, to see what a table's migration touches."""
+    files = read_table(spark, base, "sql_scripts").select("path", F.col("content").cast("binary").alias("content"))
+    return table_usage(files, f"{run_folder(spark, 'script_tables')}/unreadable")
+
+
 def status_of() -> F.Column:
     """Conversion status: good, likely good, parser work, custom function or unknown."""
     e = F.col("error_class")
@@ -186,6 +236,7 @@ def migration_readiness(spark: SparkSession, base: str) -> DataFrame:
 
 
 JOBS = (
+    "script_table_usage",
     "migration_readiness",
     "script_inventory",
     "script_digests",

@@ -71,6 +71,21 @@ def read_images(spark: SparkSession, root: str) -> DataFrame:
     return imgs.withColumn("label", F.when(label != "", label.cast("int")))
 
 
+def labelled_images(spark: SparkSession, root: str) -> DataFrame:
+    """A tree of image files, one folder for each label, as one table of pixels.
+
+    ``name`` is the file's name without its ending and ``folder`` the name of its folder.  A file that is no image keeps its
+    row: ``readable`` is false and the pixel columns are NULL.
+    """
+    files = spark.read.format("image").option("dropInvalid", "false").option("recursiveFileLookup", "true").load(root)
+    readable = F.col("image.height") > 0
+    steps = F.split(F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B"))), "/")
+    return files.select(
+        F.regexp_replace(F.element_at(steps, -1), r"\.[^.]*$", "").alias("name"), F.element_at(steps, -2).alias("folder"), readable.alias("readable"),
+        *[F.when(readable, F.col(f"image.{c}")).alias(c) for c in ("height", "width", "nChannels", "mode", "data")],
+    )
+
+
 def fetch_children(
     parents: DataFrame, id_col: str, fetch_factory: Callable[[], Callable[[object], list[dict]]], schema: T.StructType
 ) -> DataFrame:
@@ -97,6 +112,47 @@ def fetch_children(
     return parents.select(id_col).mapInPandas(run, out_schema)
 
 
+Page = tuple[list[dict], object]
+
+
+def fetch_pages(parents: DataFrame, client: Callable[[], Callable[..., Page]], schema: T.StructType, attempts: int = 3) -> DataFrame:
+    """Every record that a paged service has for each row of ``parents``, page after page until none is left.
+
+    ``client()`` is called once per task and gives ``fetch(*parent, token)``, which returns a list of records and the
+    token of the next page, or None after the last one; the first call has None.  One page at a time is in
+    memory, and parents are spread over all tasks.  A call that fails is repeated; if it fails ``attempts`` times, the
+    parent gets a last row with the ``error``, after the pages that came before.  Tasks may run again, so the service must only be read.
+    """
+    keys = parents.schema.fields
+    out_schema = T.StructType([*keys, *schema.fields, T.StructField("error", T.StringType())])
+
+    def page(fetch: Callable[..., Page], parent: tuple, token: object) -> Page:
+        for left in reversed(range(attempts)):
+            try:
+                return fetch(*parent, token)
+            except Exception:
+                if not left:
+                    raise
+        raise ValueError("attempts must be positive")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fetch = client()
+        for batch in batches:
+            for parent in batch.itertuples(index=False, name=None):
+                token, more = None, True
+                while more:
+                    try:
+                        records, token = page(fetch, parent, token)
+                        rows = [(*parent, *(r.get(f.name) for f in schema.fields), None) for r in records]
+                    except Exception as err:
+                        rows, token = [(*parent, *[None] * len(schema.fields), f"{type(err).__name__}: {err}")], None
+                    more = token is not None
+                    if rows:
+                        yield pd.DataFrame(rows, columns=out_schema.names, dtype=object)
+
+    return parents.repartition(*[f.name for f in keys]).mapInPandas(run, out_schema)
+
+
 def with_lineage(df: DataFrame, origin: str, load_ts, file_col: Column | None = None) -> DataFrame:
     """Stamp rows with their origin, the load time (a parameter, not the clock) and the source file."""
     out = df.withColumn("origin", F.lit(origin)).withColumn("load_ts", F.lit(load_ts))
