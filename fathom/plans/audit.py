@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fathom.functions.strings import format_percent
 from fathom.functions.time import parse_event_time, utc_date
 from fathom.operators import stats
-from fathom.session import run_folder
+from fathom.session import cut_lineage, run_folder
 from fathom.sources.tables import AUDIT_RECORD, read_table
 from fathom.streaming.ingest import force_load, ingest_continuous, ingest_historical, ingest_incremental, load_once
 
@@ -161,6 +161,23 @@ def cumulative_daily_calls(records: DataFrame) -> DataFrame:
     return sums.withColumn("cumulative_calls", F.col("calls_running").cast("bigint")).drop("calls_running")
 
 
+def new_addresses(calls: DataFrame) -> DataFrame:
+    """Per identity and network address: when it first and last called from there, its calls, and how long it was known by then.
+
+    ``calls`` has identity, address, event_ts, eventID and errorCode; rows without one of the first three are left out.
+    Records of one event id are one call.  ``days_known`` counts whole days since the identity's first call from anywhere.
+    """
+    keys = ["identity", "address"]
+    known = calls.dropna(subset=[*keys, "event_ts"])
+    per_call = known.groupBy(*keys, "eventID").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.max(F.col("errorCode").isNotNull()).alias("failed"))
+    seen = cut_lineage(per_call.groupBy(*keys).agg(
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"), F.count("eventID").alias("calls"),
+        F.count_if(F.col("eventID").isNotNull() & F.col("failed")).alias("failed_calls")))
+    start = seen.groupBy("identity").agg(F.min("first_seen").alias("start"))
+    days = F.floor((F.unix_micros("first_seen") - F.unix_micros("start")) / 86_400_000_000).cast("int")
+    return seen.join(start, "identity").select(*keys, "first_seen", "last_seen", "calls", "failed_calls", days.alias("days_known"))
+
+
 def records_per_file(files: DataFrame) -> DataFrame:
     """Records per file (0 for empty files) with the file's region."""
     return files.select(
@@ -235,6 +252,13 @@ def audit_error_trend(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("error_pct", F.lit(100.0) * F.col("errors") / F.col("calls"))
 
 
+def audit_new_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """Every address that an identity called from; all sessions of an assumed role are one identity."""
+    issuer = "sessionContext.sessionIssuer.arn"
+    r = audit_records(spark, base, [f"userIdentity.{issuer}", "userIdentity.arn", "sourceIPAddress", "eventID", "errorCode"])
+    return new_addresses(r.select(F.coalesce(f"userIdentity.`{issuer}`", "userIdentity.arn").alias("identity"), F.col("sourceIPAddress").alias("address"), "event_ts", "eventID", "errorCode"))
+
+
 def top_callers(spark: SparkSession, base: str) -> DataFrame:
     """The ten identities making the most calls."""
     return top_callers_of(audit_records(spark, base, ["userIdentity.arn", "errorCode"]))
@@ -304,6 +328,7 @@ JOBS = (
     "audit_duplicate_event_ids",
     "audit_error_share",
     "audit_error_trend",
+    "audit_new_addresses",
     "top_callers",
     "assume_role_graph",
     "audit_cumulative_daily_calls",

@@ -164,18 +164,41 @@ def overview(rows: DataFrame, attributes: DataFrame) -> DataFrame:
     )
 
 
-def uptime_by_config(clean: DataFrame, attributes: DataFrame, stop_types: Sequence[str] = ("TERMINATING", "TERMINATED")) -> DataFrame:
+def running_sessions(clean: DataFrame, stop_types: Sequence[str] = ("TERMINATING", "TERMINATED")) -> DataFrame:
+    """``start`` and ``stop`` of every session: from its start marker to its first stop event, or to its last event without one."""
+    numbered = sessionize(clean, "cluster_id", "event_time", F.col("type").isin(list(START_MARKERS))).where("session_number > 0")
+    return numbered.groupBy("cluster_id", "session_number").agg(
+        F.min("session_start").alias("start"),
+        F.coalesce(F.min(F.when(F.col("type").isin(list(stop_types)), F.col("event_time"))), F.max("event_time")).alias("stop"),
+    )
+
+
+def hourly_load(sessions: DataFrame) -> DataFrame:
+    """Per UTC hour in which a session runs: clusters, the seconds that they run, and the most that run at once.
+
+    A session counts in every hour with its part, and no longer at the instant of its end.  For the peak, starts and
+    ends are first added up by millisecond, so a task orders at most one row for each millisecond of an hour.
+    """
+    hour = 3_600_000
+    spans = sessions.select("cluster_id", F.unix_millis("start").alias("start"), F.unix_millis("stop").alias("stop")).where("stop > start")
+    parts = spans.withColumn("hour", F.explode(F.sequence(F.floor(F.col("start") / hour), F.floor((F.col("stop") - 1) / hour))))
+    parts = cut_lineage(parts.select("hour", "cluster_id", F.greatest("start", F.col("hour") * hour).alias("start"), F.least("stop", (F.col("hour") + 1) * hour).alias("stop")))
+    per_cluster = parts.groupBy("hour", "cluster_id").agg(F.sum(F.col("stop") - F.col("start")).alias("ms"))
+    totals = per_cluster.groupBy("hour").agg(F.count("*").alias("clusters"), (F.sum("ms") / 1000).alias("running_seconds"))
+    turns = parts.select("hour", F.explode(F.create_map("start", F.lit(1), "stop", F.lit(-1))).alias("at", "change"))
+    moments = turns.groupBy("hour", "at").agg(F.sum("change").alias("change"))
+    running = moments.select("hour", F.sum("change").over(Window.partitionBy("hour").orderBy("at")).alias("running"))
+    peaks = running.groupBy("hour").agg(F.max("running").alias("peak_clusters"))
+    return totals.join(peaks, "hour").select(F.timestamp_millis(F.col("hour") * hour).alias("hour"), "clusters", "running_seconds", "peak_clusters")
+
+
+def uptime_by_config(clean: DataFrame, attributes: DataFrame) -> DataFrame:
     """Per configuration: clusters, sessions and the seconds they ran.
 
-    A session runs from its start marker to its first stop event, or to its last event without one.
     Sessions are added up per cluster before the attributes are joined.
     """
     config = ["node_type_id", "driver_node_type_id", "num_workers"]
-    numbered = sessionize(clean, "cluster_id", "event_time", F.col("type").isin(list(START_MARKERS))).where("session_number > 0")
-    sessions = numbered.groupBy("cluster_id", "session_number").agg(
-        F.min("session_start").alias("start"),
-        F.coalesce(F.min(F.when(F.col("type").isin(list(stop_types)), F.col("event_time"))), F.max("event_time")).alias("stop"),
-    )
+    sessions = running_sessions(clean)
     seconds = F.floor((F.unix_micros("stop") - F.unix_micros("start")) / 1_000_000)
     per_cluster = sessions.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("sessions"), F.sum(seconds).alias("seconds"))
     return per_cluster.join(attributes.select("cluster_id", *config), "cluster_id", "left").groupBy(*config).agg(
@@ -430,6 +453,11 @@ def cluster_uptime_by_config(spark: SparkSession, base: str) -> DataFrame:
     return uptime_by_config(_checkpointed_clean(spark, base), latest_cluster_attributes(spark, base))
 
 
+def hourly_cluster_load(spark: SparkSession, base: str) -> DataFrame:
+    """How many clusters ran in each hour, for how long and how many at once, to size pools and quotas."""
+    return hourly_load(running_sessions(_checkpointed_clean(spark, base)))
+
+
 def event_config_in_force(spark: SparkSession, base: str) -> DataFrame:
     """Every event with the configuration its cluster had then, to trace failures to configurations."""
     return config_in_force(_checkpointed_clean(spark, base), _snapshots(spark, base))
@@ -679,6 +707,7 @@ JOBS = JOBS + (
     "numbered_cluster_events",
     "named_cluster_events",
     "cluster_uptime_by_config",
+    "hourly_cluster_load",
     "event_config_in_force",
     "cluster_events_by_date",
     "cluster_events_clustered",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.strings import default_blank, digits_only, mask_postal
@@ -267,6 +267,21 @@ def merge_feed(users: DataFrame, updates: DataFrame, as_of: datetime | None = No
     )
 
 
+def versions_of(users: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every user with the time it was valid, from ``valid_from`` until just before ``valid_to``.
+
+    The users as given hold from the beginning (NULL); a version without an end (NULL) still holds.  A deletion ends a
+    version without starting one, and a change that alters nothing does neither.
+    """
+    feed = updates.withColumn("op", F.lower(F.trim("op"))).where(F.col("op").isin("upsert", "delete"))
+    newest = feed.groupBy("user_id", F.col("changed_at").alias("valid_from")).agg(F.max_by(F.struct("op", *TRACKED), "update_id").alias("c"))
+    state = F.when(F.col("c.op") == "upsert", F.struct(*[F.col(f"c.{c}").alias(c) for c in TRACKED]))
+    states = users.select("user_id", F.lit(None).cast("timestamp").alias("valid_from"), F.struct(*TRACKED).alias("state")).unionByName(newest.select("user_id", "valid_from", state.alias("state")))
+    by_time = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("valid_from"))
+    changed = states.where("state IS NOT NULL OR valid_from IS NOT NULL").withColumn("before", F.lag("state").over(by_time)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return changed.withColumn("valid_to", F.lead("valid_from").over(by_time)).where("state IS NOT NULL").select("user_id", "state.*", "valid_from", "valid_to")
+
+
 def apply_changes(users: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert the latest upsert per user, updating only real differences, never deleting."""
     feed = updates.dropDuplicates(["update_id"])
@@ -414,6 +429,11 @@ def users_as_of(spark: SparkSession, base: str) -> DataFrame:
     return changes.snapshot_as_of(history, "as_of", label).drop("as_of")
 
 
+def user_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every user, so that any past state can be joined to."""
+    return versions_of(_t(spark, base, "app_users"), _t(spark, base, "user_updates"))
+
+
 def resume_mark(spark: SparkSession, base: str) -> DataFrame:
     """Request id from which the next activity refresh reads."""
     return resume_mark_of(_t(spark, base, "refresh_runs"))
@@ -775,6 +795,7 @@ JOBS = (
     "apply_user_changes",
     "merge_user_feed",
     "users_as_of",
+    "user_history",
     "resume_mark",
     "refresh_user_activity",
     "user_npi",

@@ -51,3 +51,16 @@ def test_small_numbers_of_strata(spark):
     for n in (1, 2, 7):
         got = variates.with_strata(spark.range(n), "id", n, ["a", "b"], 3).toPandas()
         assert all(sorted(np.floor(got[c] * n)) == list(range(n)) for c in "ab")
+
+
+def test_commissions(spark, sf0001):
+    got = synthetic.commission_simulation(spark, sf0001).toPandas()
+    n, p = len(got), [NormalDist().cdf(-1), NormalDist().cdf(-0.1)]
+    share = {"target_2": p[0], "target_3": p[1] - p[0], "target_4": 1 - p[1]}
+    mean = sum(t * w for t, w in synthetic.SALES_TARGETS.items())
+    for c, s in share.items():
+        assert abs(got[c].mean() - 500 * mean * s) < 5 * got[c].std() / math.sqrt(n)
+    assert np.allclose(got.total_commission, 0.02 * got.target_2 + 0.03 * got.target_3 + 0.04 * got.target_4, rtol=1e-12)
+    square = sum(w * t * t for t, w in synthetic.SALES_TARGETS.items()) * sum(s * r * r for s, r in zip(share.values(), (0.02, 0.03, 0.04)))
+    wanted = math.sqrt(500 * (square - (mean * sum(s * r for s, r in zip(share.values(), (0.02, 0.03, 0.04)))) ** 2))
+    assert abs(got.total_commission.std() / wanted - 1) < 5 / math.sqrt(2 * n)
