@@ -30,9 +30,14 @@ MARK = "ª"
 
 
 def template_words(text: Column) -> Column:
-    """The lower-cased words of a text, with typed placeholders for names, units and numbers."""
+    """The lower-cased words of a text, with typed placeholders for names, units and numbers.
+
+    Every placeholder begins a word and no other word begins like one, so the n-th placeholder stands for the
+    n-th value that :func:`slots` finds.
+    """
+    text = F.translate(text, MARK, "a")
     out = F.regexp_replace(text, NAME, f"{MARK}name")
-    numbers = F.regexp_replace(F.regexp_replace(out, UNIT, f" {MARK}unit "), NUMBER, f"{MARK}number")
+    numbers = F.regexp_replace(F.regexp_replace(out, UNIT, f" {MARK}unit "), NUMBER, f" {MARK}number")
     out = F.when(text.rlike(r"\d"), numbers).otherwise(out)
     return F.filter(F.split(F.lower(out), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
@@ -40,7 +45,7 @@ def template_words(text: Column) -> Column:
 def slots(text: Column, words: Column) -> Column:
     """Word position and original value of each placeholder."""
     places = F.filter(F.transform(words, lambda w, k: F.when(w.startswith(MARK), k)), lambda k: k.isNotNull())
-    return F.arrays_zip(places.alias("place"), F.regexp_extract_all(text, F.lit(f"{NAME}|{UNIT}|{NUMBER}"), F.lit(0)).alias("value"))
+    return F.arrays_zip(places.alias("place"), F.regexp_extract_all(F.translate(text, MARK, "a"), F.lit(f"{NAME}|{UNIT}|{NUMBER}"), F.lit(0)).alias("value"))
 
 
 def _windows(words: Column, size: int) -> Column:
@@ -68,22 +73,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, id_col
         found = rows.selectExpr("doc_id", "0L AS item_id", "0 AS item_at", "0 AS start").limit(0)
 
     lined = found.groupBy("doc_id", "item_id", "start").agg(F.collect_set("item_at").alias("at"))
-    best = F.max(F.struct(F.size("at").alias("n"), (-F.col("start")).alias("back")))
-    pairs = lined.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("n_matched"), best.alias("best"))
+    place = F.struct((-F.size("at")).alias("less"), "start")
+    pairs = lined.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("n_matched"), F.sort_array(F.collect_list(place)).alias("places"))
     total = F.size("item_words") - F.col("size") + 1
     leaks = stored(pairs.join(items, "item_id").where(F.col("n_matched") >= share * total).select(
-        "doc_id", "item_id", total.alias("n_windows"), "n_matched", (-F.col("best.back")).alias("start"),
+        "doc_id", "item_id", total.alias("n_windows"), "n_matched", F.col("places")[0]["start"].alias("start"),
+        F.filter("places", lambda p: (p["less"] == F.col("places")[0]["less"]) | (-p["less"] >= share * total)).alias("places"),
         slots(F.col("item_text"), F.col("item_words")).alias("asked")), "leaks")
-    plain = leaks.where(F.size("asked") == 0).drop("asked")
+    plain = leaks.where(F.size("asked") == 0).drop("asked", "places")
     filled = leaks.where(F.size("asked") > 0)
     return plain if filled.isEmpty() else plain.unionByName(_consistent(filled, rows))
 
 
 def _consistent(leaks: DataFrame, rows: DataFrame) -> DataFrame:
-    """Leaks in which equal values of the item stand for equal values in the document."""
+    """Leaks in which equal values of the item stand for equal values in the document.
+
+    Every place counts that has enough of the item by itself, or as much as the best one; the first that is consistent is the ``start``.
+    """
     given = leaks.join(rows, "doc_id").withColumn("given", slots(F.col("text"), template_words(F.col("text"))))
-    held = F.map_from_entries("given")
-    pairs = F.transform("asked", lambda s: F.struct(s["value"].alias("asked"), F.element_at(held, s["place"] + F.col("start")).alias("given")))
-    pairs = F.array_distinct(F.filter(pairs, lambda p: p["given"].isNotNull()))
-    return given.where(F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["asked"])))).select(
-        "doc_id", "item_id", "n_windows", "n_matched", "start")
+    given = given.withColumn("held", F.map_from_entries("given"))
+
+    def fits(place: Column) -> Column:
+        pairs = F.transform("asked", lambda s: F.struct(s["value"].alias("asked"), F.try_element_at("held", s["place"] + place["start"]).alias("given")))
+        pairs = F.array_distinct(F.filter(pairs, lambda p: p["given"].isNotNull()))
+        return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["asked"])))
+
+    kept = given.withColumn("places", F.filter("places", fits)).where(F.size("places") > 0)
+    return kept.select("doc_id", "item_id", "n_windows", "n_matched", F.col("places")[0]["start"].alias("start"))

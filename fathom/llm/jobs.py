@@ -45,7 +45,7 @@ def repeated_byte_passages(spark: SparkSession, base: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 1024 tokens."""
-    places, _ = packing.pack_documents(corpus(spark, base), tokenizer_file("byte_bpe_50k.json"))
+    places, _ = packing.pack_documents(corpus(spark, base), tokenizer_file("byte_bpe_50k.json"), with_ids=False)
     return places
 
 

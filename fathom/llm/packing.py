@@ -116,8 +116,8 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int
     return rows
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
-    """Encoded documents as pieces of at most ``capacity`` ids; only the first piece of a cut one is shorter."""
+def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:
+    """Encoded documents as pieces of at most ``capacity`` ids; only the first piece of a cut one is shorter.  ``ids`` is NULL without ``with_ids``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +130,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
                     for k, end in enumerate(ends):
                         start = max(0, end - capacity) if k else 0
                         part = ids[4 * start:4 * end]
-                        rows.append((key, k, start, end - start, zlib.crc32(part), part))
+                        rows.append((key, k, start, end - start, zlib.crc32(part), part if with_ids else None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
@@ -139,15 +139,15 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
-                   id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+                   id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> tuple[DataFrame, DataFrame]:
     """Pack all documents; returns the pieces with their places, and the ids of the pieces.
 
     ``places``: ``doc_id``, ``piece``, ``start`` (ids of the document before it), ``length``,
     ``ids_crc32``, ``sequence_id`` and ``offset`` (its place there, without gaps).
-    ``contents``: ``doc_id``, ``piece`` and ``ids`` (little-endian, 32 bits each).
+    ``contents``: ``doc_id``, ``piece`` and ``ids`` (little-endian, 32 bits each; NULL without ``with_ids``, which saves storing them).
     """
     spark = docs.sparkSession
-    pieces = stored(cut_pieces(documents(docs, id_col, text_col), tokenizer, capacity, end_id), "pieces")
+    pieces = stored(cut_pieces(documents(docs, id_col, text_col), tokenizer, capacity, end_id, with_ids), "pieces")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slim = pieces.drop("ids").withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
     groups = slim.groupBy("length", "part").agg(F.count("*").alias("n"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fathom.llm.arrays import U64, Words, inside, mix, signed, text_blocks, windows
-from fathom.llm.tables import distinct_texts, documents, stored
+from fathom.llm.tables import distinct_texts, documents, stored, temporary
 
 #: Part of the hash space that the first bound looks at.
 FIRST_PART = 0.4
@@ -164,7 +164,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     A text without words has no shingles and is linked with nothing; a NULL text is one of them.  Rows
     without an id are left out, and rows that share an id count once, with the smallest text.
     """
-    texts, members = distinct_texts(documents(docs, id_col, text_col), "similar")
+    with temporary(docs.sparkSession) as keep:
+        return keep(_near_duplicates(documents(docs, id_col, text_col), words, percent), "near-duplicates")
+
+
+def _near_duplicates(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    texts, members = distinct_texts(rows, "similar")
     firsts = stored(shingle_sets(texts, words, FIRST_PART), "shingles")
     equal = stored(firsts.groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("set_id")), "equal-sets")
 

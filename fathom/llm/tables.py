@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +26,53 @@ def _shuffles_dropped(spark: SparkSession):
         spark.conf.set(DROP_SHUFFLES, before)
 
 
+#: Folders and tables of the steps of each open :func:`temporary` block, the innermost last.
+_open_blocks: ContextVar[tuple[list[tuple[str, str | None]], ...]] = ContextVar("open_blocks", default=())
+
+
+def _new_folder(spark: SparkSession, name: str, table: str | None = None) -> str:
+    path = run_folder(spark, name)
+    if blocks := _open_blocks.get():
+        blocks[-1].append((path, table))
+    return path
+
+
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete all steps that are stored inside this block when it ends.
+
+    The block gets a function that stores a result for whoever comes after it.  Only folders that the block itself
+    has made are deleted; if it fails, they stay for a look at them.
+    """
+    outer = _open_blocks.get()
+    made: list[tuple[str, str | None]] = []
+    token = _open_blocks.set((*outer, made))
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        inside = _open_blocks.set(outer)
+        try:
+            return stored(df, name)
+        finally:
+            _open_blocks.reset(inside)
+
+    try:
+        yield keep
+    finally:
+        _open_blocks.reset(token)
+    for path, table in made:
+        if table:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared checkpoint folder and continue from the copy.
 
     Later steps then start from files that every executor can read, whichever executors are lost.
     """
     spark = df.sparkSession
-    path = run_folder(spark, name)
+    path = _new_folder(spark, name)
     with _shuffles_dropped(spark):
         df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -67,6 +109,6 @@ def distinct_texts(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     texts = rows.join(kept, "doc_id").select("doc_id", "text", "copies").repartition(parts, "doc_id")
     table = f"texts_{uuid.uuid4().hex}"
     with _shuffles_dropped(spark):
-        (texts.write.format("parquet").option("compression", "zstd").option("path", run_folder(spark, name))
+        (texts.write.format("parquet").option("compression", "zstd").option("path", _new_folder(spark, name, table))
          .bucketBy(parts, "doc_id").sortBy("doc_id").saveAsTable(table))
     return spark.table(table), members.select("doc_id", "first_id")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fathom.llm import decontaminate, language, licenses, lines, packing, quality, repeats, similarity, tokens
+from fathom.llm.tables import stored, temporary
 
 SCHEMA = "doc_id long, text string, source string, kept string, anchor string, n long, start long"
 
@@ -198,6 +199,30 @@ def test_benchmark_leaks_with_other_values(spark, docs, none):
     assert decontaminate.find_leaks(none, items).count() == 0 and decontaminate.find_leaks(docs, none.withColumn("item_id", F.col("n"))).count() == 0
 
 
+def test_leaks_after_other_variants_and_beside_raised_digits(spark):
+    """Made-up questions: an inconsistent variant comes first, and texts with raised or broken digits hold a value for each placeholder."""
+    ask = lambda a, b, c: f"A farmer has {a} cows and buys {b} more cows, so how many cows does the farmer with {c} cows have now"
+    items = spark.createDataFrame([(1, ask(5, 7, 5))], "item_id long, text string")
+    texts = [f"{ask(2, 3, 4)}. Then again. {ask(8, 9, 8)}.", f"On m²5 and 1½5 of ª land: {ask(8, 9, 8)}.", ask(2, 3, 4), f"{ask(8, 9, 8)} {ask(2, 3, 4)}"]
+    got = {r.doc_id: r.start for r in decontaminate.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()}
+    assert set(got) == {0, 1, 3} and got[0] > 20 and got[3] == 0
+
+
+def test_steps_are_deleted_and_results_stay(spark, docs):
+    folder = lambda df: {f.rsplit("/", 1)[0].removeprefix("file://") for f in df.inputFiles()}
+    tables = {t.name for t in spark.catalog.listTables()}
+    with temporary(spark) as keep:
+        step = stored(spark.range(5), "step")
+        with temporary(spark) as keep_inner:
+            inner = keep_inner(step, "inner")
+        result = keep(inner, "result")
+        gone = folder(step) | folder(inner)
+        assert all(map(os.path.exists, gone))
+    assert not any(map(os.path.exists, gone)) and result.count() == 5
+    similarity.near_duplicates(docs.limit(20)).collect()
+    assert {t.name for t in spark.catalog.listTables()} == tables
+
+
 def test_language_on_held_out_texts(spark, none):
     rng = random.Random(2)
     parts = {"aa": ["tha", "ing", "ed ", "er "], "bb": ["ción", "os ", "ña", "llo "], "cc": ["sch", "ung ", "ß", "ein "]}
