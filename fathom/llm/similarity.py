@@ -11,8 +11,10 @@ exact bounds, and pivots work where sets do overlap:
    of sets, and no close pair lies outside all regions;
 4. each region takes its most typical set as a pivot and measures the others' distances to it.  Sets
    close to the pivot are linked through it.  By the triangle inequality, two others can only be
-   close if their distances to the pivot differ by no more than the allowed distance; those that have
-   such a counterpart in another group go on in the region, with new pivots, until none is left.
+   close if their distances to the pivot differ by no more than the allowed distance;
+5. where such a pair is not connected yet, the region goes on with a pivot made of what most of its
+   members have.  Sets that share nothing else are compared only if their distances to it allow a link,
+   and the others meet in smaller regions, until none is left.
 
 The documents of a group are those that links connect.  No step lists all pairs of a large group.
 """
@@ -126,36 +128,77 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
         F.col("s.shingle").alias("region"), "doc_id", "weight")
 
 
-def _links(sets: DataFrame, percent: int, pivots: int = 256, small: int = 1500) -> DataFrame:
+def _inner_regions(regions: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Split large regions ``(region, size, doc_id, component)`` around a pivot made of what over half of the members have.
+
+    Two members that share nothing beyond the pivot have at most as much in common as the one farther from it has
+    with the pivot.  That bound leaves few pairs, which come first in the result.  Members that share more meet in
+    smaller regions, which come second: one for each shingle outside the pivot, by the rule of the rarest shingles,
+    with at most half of the members.
+    """
+    each = regions.join(sets, "doc_id").select("region", "size", "doc_id", "component", "n", F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("region", "shingle").agg(
+        F.count("*").alias("df"), (F.min("component") < F.max("component")).alias("joins"))
+    central = 2 * F.col("df") > F.col("size")
+    marks = stored(each.join(counts, ["region", "shingle"]).groupBy("region", "doc_id", "component", "n").agg(
+        F.count_if(central).alias("inside"), F.count_if(~central & ~F.col("joins")).alias("alone"),
+        F.sort_array(F.collect_list(F.when(~central & F.col("joins"), F.struct("df", "shingle")))).alias("others")), "distances")
+
+    largest = marks.groupBy("region", "component").count().groupBy("region").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    asking = marks.join(largest, "region").where("component <> main").select("region", "doc_id", "component", "n", "inside")
+    places = marks.select("region", F.col("n").alias("to_n"), F.col("inside").alias("to_inside")).distinct()
+    shared = F.least("inside", "to_inside")
+    window = asking.join(places, "region").where(100 * shared >= percent * (F.col("n") + F.col("to_n") - shared))
+    found = marks.select("region", F.col("n").alias("to_n"), F.col("inside").alias("to_inside"), F.col("doc_id").alias("to"), F.col("component").alias("to_component"))
+    pairs = window.join(found, ["region", "to_n", "to_inside"]).where("component <> to_component").select(F.least("doc_id", "to").alias("a"), F.greatest("doc_id", "to").alias("b"))
+
+    needed = F.greatest(F.lit(1), F.ceil(F.col("n") * percent / 100) - F.col("inside"))
+    first = F.size("others") - needed + 1
+    inner = stored(marks.where(first > 0).select(F.explode(F.slice("others", 1, first.cast("int"))).alias("s"), "region", "doc_id", "component").select(
+        F.xxhash64("region", "s.shingle").alias("region"), "doc_id", "component"), "regions")
+    mark = F.xxhash64("doc_id")
+    different = (inner.groupBy("region").agg(F.count("*").alias("size"), F.bit_xor(mark).alias("members"), (F.min("component") < F.max("component")).alias("joins"))
+                 .where("joins").groupBy("size", "members").agg(F.min("region").alias("region")))
+    return pairs, inner.join(different.select("region"), "region").select("region", "doc_id")
+
+
+def _links(sets: DataFrame, percent: int, small: int = 32) -> DataFrame:
     """``(doc_id, component)`` for every set that has a link.
 
     The first round measures each region against its most typical member.  What is left of regions that
-    overlap is then one region.  Later rounds take ``pivots`` members of a large region, and all of one
-    with at most ``small``.
+    overlap is then one region, which later rounds split until no more than ``small`` members are together.
+    From then on, only members that no link connects yet are compared.
     """
     reach = UNIT * (100 - percent) // 100 + 1
     per_region = Window.partitionBy("region")
-    regions, links, chosen = stored(_regions(sets, percent), "regions"), None, F.col("place") == 1
+    ranked = stored(_regions(sets, percent).withColumn("place", F.row_number().over(per_region.orderBy(F.desc("weight"), "doc_id")))
+                    .withColumn("members", F.count("*").over(per_region)).where("members > 1"), "regions")
+    asked = ranked.join(ranked.where("place = 1").select("region", F.col("doc_id").alias("pivot")), "region").where("place > 1")
+    a, b = F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")
+    measured = stored(_close(asked.select(a, b).distinct(), sets, percent), "distances")
+    links = measured.where("linked").select("a", "b")
+    groups = stored(components(links), "groups")
+
+    left = (asked.withColumns({"a": a, "b": b}).join(measured, ["a", "b"]).join(groups, "doc_id", "left")
+            .select("region", "doc_id", "distance", F.coalesce("component", "doc_id").alias("component")))
+    window = per_region.orderBy("distance").rangeBetween(-reach, reach)
+    rest = stored(left.withColumns({"low": F.min("component").over(window), "high": F.max("component").over(window)})
+                  .where("low < high").select("doc_id", F.min("doc_id").over(per_region).alias("first")), "regions")
+    regions = components(rest.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "region")
     while True:
-        ranked = stored(regions.withColumn("place", F.row_number().over(per_region.orderBy(F.desc("weight"), "doc_id")))
-                        .withColumn("members", F.count("*").over(per_region)).where("members > 1"), "regions")
-        centres = ranked.where(chosen).select("region", F.col("doc_id").alias("pivot"), F.col("place").alias("pivot_place"))
-        asked = ranked.join(centres, "region").where("doc_id <> pivot")
-        a, b = F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")
-        measured = stored(_close(asked.select(a, b).distinct(), sets, percent), "distances")
-        new = measured.where("linked").select("a", "b")
-        links = new if links is None else links.union(new)
-        groups = stored(components(links), "groups")
-        left = (asked.where("pivot_place = 1").where(~chosen).withColumns({"a": a, "b": b}).join(measured, ["a", "b"])
-                .join(groups, "doc_id", "left").select("region", "doc_id", "weight", "distance", F.coalesce("component", "doc_id").alias("component")))
-        window = per_region.orderBy("distance").rangeBetween(-reach, reach)
-        rest = stored(left.withColumns({"low": F.min("component").over(window), "high": F.max("component").over(window)})
-                      .where("low < high").select("doc_id", "weight", F.min("doc_id").over(per_region).alias("first")), "regions")
-        if rest.isEmpty():
+        known = regions.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        open_ones = known.groupBy("region").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+        members = stored(known.join(open_ones.where("low < high").select("region", "size"), "region").select("region", "size", "doc_id", "component"), "regions")
+        if members.isEmpty():
             return groups
-        joined = components(rest.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-        regions = joined.join(rest.select("doc_id", "weight").distinct(), "doc_id").withColumnRenamed("component", "region")
-        chosen = (F.col("members") <= small) | (F.col("place") <= pivots)
+        few = members.where(F.col("size") <= small)
+        others = few.select("region", F.col("doc_id").alias("b"), F.col("component").alias("other"))
+        pairs = few.withColumnRenamed("doc_id", "a").join(others, "region").where("a < b AND component <> other").select("a", "b")
+        inner, regions = _inner_regions(members.where(F.col("size") > small), sets, percent)
+        new = stored(_close(pairs.union(inner).distinct(), sets, percent).where("linked").select("a", "b"), "distances")
+        if not new.isEmpty():
+            links = links.union(new)
+            groups = stored(components(links), "groups")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

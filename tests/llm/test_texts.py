@@ -104,7 +104,8 @@ def test_later_document_has_a_passage_twice(spark):
     check_later_bytes_are_gone(spark.createDataFrame(list(made.items()), "doc_id long, text string"), made)
 
 
-def test_near_duplicates(docs, made, none):
+def check_groups(docs, made):
+    """Compare with a search that looks at every pair."""
     lower = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
     sets = {k: [x.translate(lower) for x in words_of(t)] for k, t in made.items()}
     sets = {k: {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for k, w in sets.items()}
@@ -119,9 +120,29 @@ def test_near_duplicates(docs, made, none):
             break
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.near_duplicates(docs).collect()}
     assert got == {k: (len(sets[k]), group[k]) for k in sets}
+
+
+def test_near_duplicates(docs, made, none):
+    check_groups(docs, made)
     assert similarity.near_duplicates(none).count() == 0
 
 
+def test_large_group_of_near_copies(spark):
+    """Made-up words: one text in many versions, some with a passage of their own group, some just too far from the others."""
+    rng = random.Random(8)
+    base, passages = [f"w{k}" for k in range(120)], [[f"p{j}-{k}" for k in range(n)] for j, n in enumerate((6, 14, 24))]
+    made = {}
+    for k in range(260):
+        words = list(base)
+        for _ in range(rng.choice([0, 1, 2, 2, 3, 3])):
+            words[rng.randrange(len(words))] = f"e{rng.randrange(400)}"
+        for passage in rng.sample(passages, rng.choice([0, 1, 1, 2])):
+            at = rng.choice([0, 40, len(words)])
+            words[at:at] = passage
+        made[k] = " ".join(words[rng.choice([0, 0, 7]):])
+    check_groups(spark.createDataFrame(list(made.items()), "doc_id long, text string"), made)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_library(made, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
