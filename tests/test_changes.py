@@ -20,6 +20,14 @@ def test_upsert_replaces_and_inserts_and_is_idempotent(spark):
     assert _rows(changes.upsert(once, source, ["id"]), "id", "v") == _rows(once, "id", "v")
 
 
+def test_upsert_of_a_whole_table_moves_no_row_of_it(spark):
+    n = 2_000_000
+    target = spark.range(n).select("id", F.lit(1).alias("v")).unionByName(spark.createDataFrame([(None, 3)], "id long, v int"))
+    out = changes.upsert(target, spark.range(n).select("id", F.lit(2).alias("v")), ["id"])
+    assert "SortMergeJoin" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {(r.v, r["count"]) for r in out.groupBy("v").count().collect()} == {(2, n), (3, 1)}
+
+
 def test_upsert_changed_treats_blank_as_null(spark):
     target = spark.createDataFrame([(1, None, 5), (2, "x", 5), (3, "y", 5)], "id int, s string, n int")
     source = spark.createDataFrame([(1, "  ", 5), (2, "x", 6), (4, "z", None)], "id int, s string, n int")
