@@ -30,10 +30,11 @@ def input_bytes(spark: SparkSession, path: str, glob: str = "*.parquet") -> int:
 def compact(spark: SparkSession, src: str, dst: str, target_bytes: int = 134_217_728) -> DataFrame:
     """Rewrite the parquet table at ``src`` into ``dst`` with about ``target_bytes`` per file.
 
-    Rows are dealt evenly over ceil(input bytes / target) tasks, each of which writes one file.
+    The stored pieces are dealt over ceil(input bytes / target) tasks, each of which writes one file.  A task reads
+    its pieces as they are stored: rows that move between machines take many times the room of a compressed file.
     """
     n = max(1, math.ceil(input_bytes(spark, src) / target_bytes))
-    spark.read.parquet(src).repartition(n).write.mode("overwrite").parquet(dst)
+    spark.read.parquet(src).coalesce(n).write.mode("overwrite").parquet(dst)
     return spark.read.parquet(dst)
 
 

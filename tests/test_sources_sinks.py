@@ -137,6 +137,12 @@ def test_compaction_merges_small_files(spark, tmp_path):
     assert sorted(r.id for r in out.collect()) == list(range(20_000))
 
 
+def test_compaction_keeps_the_stored_order_of_rows(spark, tmp_path):
+    src = str(tmp_path / "sorted")
+    spark.range(0, 5_000, 1, 1).write.parquet(src)
+    assert [r.id for r in file_sinks.compact(spark, src, str(tmp_path / "compacted")).collect()] == list(range(5_000))
+
+
 def test_zorder_rewrite_keeps_rows(spark, tmp_path):
     df = spark.createDataFrame([(f"c{i % 7}", i * 1000) for i in range(500)], "k string, t bigint")
     file_sinks.zorder_rewrite(df, ["k", "t"], str(tmp_path / "z"), files=4)
