@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,13 +115,16 @@ def fetch_children(
 
 Page = tuple[list[dict], object]
 
+#: Fetched records that are handed to Spark together, from as many pages and parents as it takes.
+HANDED_OVER = 5_000
+
 
 def fetch_pages(parents: DataFrame, client: Callable[[], Callable[..., Page]], schema: T.StructType, attempts: int = 3) -> DataFrame:
     """Every record that a paged service has for each row of ``parents``, page after page until none is left.
 
     ``client()`` is called once per task and gives ``fetch(*parent, token)``, which returns a list of records and the
-    token of the next page, or None after the last one; the first call has None.  One page at a time is in
-    memory, and parents are spread over all tasks.  A call that fails is repeated; if it fails ``attempts`` times, the
+    token of the next page, or None after the last one; the first call has None.  One page and
+    ``HANDED_OVER`` records at a time are in memory, and parents are spread over all tasks.  A call that fails is repeated; if it fails ``attempts`` times, the
     parent gets a last row with the ``error``, after the pages that came before.  Tasks may run again, so the service must only be read.
     """
     keys = parents.schema.fields
@@ -135,7 +139,7 @@ def fetch_pages(parents: DataFrame, client: Callable[[], Callable[..., Page]], s
                     raise
         raise ValueError("attempts must be positive")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def received(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         fetch = client()
         for batch in batches:
             for parent in batch.itertuples(index=False, name=None):
@@ -147,10 +151,14 @@ def fetch_pages(parents: DataFrame, client: Callable[[], Callable[..., Page]], s
                     except Exception as err:
                         rows, token = [(*parent, *[None] * len(schema.fields), f"{type(err).__name__}: {err}")], None
                     more = token is not None
-                    if rows:
-                        yield pd.DataFrame(rows, columns=out_schema.names, dtype=object)
+                    yield from rows
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batched(received(batches), HANDED_OVER):
+            yield pd.DataFrame(rows, columns=out_schema.names, dtype=object)
 
-    return parents.repartition(*[f.name for f in keys]).mapInPandas(run, out_schema)
+    tasks = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number stays, however small the keys are
+    return parents.repartition(tasks, *[f.name for f in keys]).mapInPandas(run, out_schema)
 
 
 def with_lineage(df: DataFrame, origin: str, load_ts, file_col: Column | None = None) -> DataFrame:

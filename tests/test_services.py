@@ -5,6 +5,8 @@ from __future__ import annotations
 import struct
 import zlib
 
+import pandas as pd
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fathom.plans import scripts
@@ -34,6 +36,27 @@ def test_pages_are_followed_until_none_is_left(spark):
     assert [(r.name, r.n, r.error) for r in got if r.error] == [("c", 7, "ConnectionError: made-up outage that stays")]
 
 
+def test_small_pages_come_together_and_from_every_task(spark):
+    parents = spark.range(400)
+    schema = T.StructType([T.StructField("v", T.LongType())])
+    client = lambda: lambda number, token: ([{"v": number}], None)
+    fetched = files.fetch_pages(parents, client, schema)
+    assert sorted(r.v for r in fetched.collect()) == list(range(400))
+    assert fetched.select(F.spark_partition_id()).distinct().count() > 1
+
+    taken = []
+
+    class Parents:
+        """Keeps what a task would run."""
+        schema, sparkSession = parents.schema, spark
+        repartition = lambda self, *by: self
+        mapInPandas = lambda self, run, kind: taken.append(run)
+
+    files.fetch_pages(Parents(), client, schema)
+    frames = list(taken[0](iter([pd.DataFrame({"id": range(7000)})])))
+    assert [len(f) for f in frames] == [files.HANDED_OVER, 7000 - files.HANDED_OVER]
+
+
 def test_tables_used():
     uses = lambda sql: {u["table_name"]: (u["reads"], u["writes"]) for u in scripts.tables_used(sql)}
     assert uses("INSERT INTO [dbo].[A](x) SELECT * FROM dbo.b, dbo.c JOIN dbo.B -- FROM dbo.no\n ON 1=1 /* JOIN dbo.no") == {"dbo.a": (0, 1), "dbo.b": (2, 0)}
