@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from fathom.llm import decontaminate, language, licenses, lines, packing, quality, repeats, similarity, tokens
 from fathom.llm.tables import stored, temporary
+from fathom.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, source string, kept string, anchor string, n long, start long"
 
@@ -278,3 +279,15 @@ def test_full_licence_texts(spark):
 def test_hashes_of_kept_text_are_stable(docs):
     cut = repeats.remove_repeats(docs, repeats.BYTES, keep_first=True).where("doc_id = 3").select("kept", F.sha2("kept", 256).alias("h")).first()
     assert cut.h == hashlib.sha256(cut.kept).hexdigest()
+
+
+def _steps(spark, name):
+    """Folders of the stored steps of this name."""
+    folder = os.path.join(checkpoint_root(spark).removeprefix("file:"), "fathom-runs", name)
+    return {f for f in os.listdir(folder) if os.listdir(os.path.join(folder, f))} if os.path.isdir(folder) else set()
+
+
+def test_pieces_of_passages_go_after_use(spark, docs):
+    before = _steps(spark, "pieces")
+    repeats.remove_repeats(docs, repeats.BYTES, keep_first=True).collect()
+    assert _steps(spark, "pieces") == before
