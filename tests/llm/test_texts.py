@@ -291,3 +291,15 @@ def test_pieces_of_passages_go_after_use(spark, docs):
     before = _steps(spark, "pieces")
     repeats.remove_repeats(docs, repeats.BYTES, keep_first=True).collect()
     assert _steps(spark, "pieces") == before
+
+
+def test_texts_and_first_shingles_go_before_sets_are_compared(spark, docs, monkeypatch):
+    before, during, links = [_steps(spark, n) for n in ("similar", "shingles")], [], similarity._links
+
+    def watched(sets, percent):
+        during.extend(_steps(spark, n) for n in ("similar", "shingles"))
+        return links(sets, percent)
+
+    monkeypatch.setattr(similarity, "_links", watched)
+    similarity.near_duplicates(docs).collect()
+    assert during == before
