@@ -123,6 +123,14 @@ def check_groups(docs, made):
     assert got == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+@pytest.mark.parametrize("slices", [1, 5])
+def test_shingles_that_one_set_has_alone(spark, slices):
+    sets = [(11, range(10)), (12, range(8, 20)), (12, range(8, 20)), (13, range(10)), (14, range(20, 25)), (15, [])]
+    rows = spark.createDataFrame([(digest, [k << 57 for k in ks]) for digest, ks in sets], "digest long, shingles array<long>")
+    got = similarity._alone(rows.repartition(3), 0.4, slices).collect()
+    assert {r.digest: r.alone for r in got} == {12: 10, 14: 5}
+
+
 def test_near_duplicates(docs, made, none):
     check_groups(docs, made)
     assert similarity.near_duplicates(none).count() == 0
