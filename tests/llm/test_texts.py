@@ -311,3 +311,31 @@ def test_texts_and_first_shingles_go_before_sets_are_compared(spark, docs, monke
     monkeypatch.setattr(similarity, "_links", watched)
     similarity.near_duplicates(docs).collect()
     assert during == before
+
+
+def test_first_shingles_are_not_answered_set_by_set(spark, monkeypatch):
+    """More slices must not give more rows: sets of one batch share the row that a slice sends back."""
+    sent, grouped = [], type(spark.range(1).groupBy("id")).applyInArrow
+
+    def watched(self, func, schema):
+        out = grouped(self, func, schema)
+        sent.append(out.count())
+        return out
+
+    monkeypatch.setattr(type(spark.range(1).groupBy("id")), "applyInArrow", watched)
+    rng = random.Random(9)
+    sets = [(k + 1, [rng.randrange(int(0.4 * 2**63)) for _ in range(40)]) for k in range(300)]
+    rows = spark.createDataFrame(sets, "digest long, shingles array<long>").coalesce(1)
+    for slices in (4, 16):
+        sent.clear()
+        got = {r.digest: r.alone for r in similarity._alone(rows, 0.4, slices).collect()}
+        assert got == {k: len(s) for k, s in sets} and max(sent) <= len(sets)
+
+
+def test_components_of_chains_rings_and_stars(spark):
+    rng = random.Random(10)
+    names = rng.sample(range(1000), 90)
+    edges = [*zip(names[:40], names[1:41]), *zip(names[41:60], names[42:61]), (names[60], names[41]), *((names[61], k) for k in names[62:80]), (names[85], names[85])]
+    want = {k: min(part) for part in (names[:41], names[41:61], names[61:80]) for k in part}
+    got = similarity.components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert len(got) == len(want) and {r.doc_id: r.component for r in got} == want
