@@ -339,3 +339,18 @@ def test_components_of_chains_rings_and_stars(spark):
     want = {k: min(part) for part in (names[:41], names[41:61], names[61:80]) for k in part}
     got = similarity.components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert len(got) == len(want) and {r.doc_id: r.component for r in got} == want
+
+
+def test_pieces_of_texts_with_signs_and_line_breaks():
+    """Made-up texts: words keep their answer whatever signs and line breaks follow them, and the ids are the library's."""
+    rng = random.Random(12)
+    bits = ["ab", "Cd", "é", "1", " ", "\n", "\r\n", "\t", "　", ".", ",", "&&", "'s", "'", "_", "^", "`", "́", "…", "(", "<|endoftext|>"]
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randrange(15))) for _ in range(3000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encoder = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder([text.encode() for text in texts])] == want
+        encoder([b"one wordy&&&\nwordy wordy$$ wordy"])
+        asked = len(encoder.known)
+        encoder([b"one\none wordy$$"])
+        assert {b"&&&", b"$$"} < set(encoder.known) and len(encoder.known) - asked <= 1
