@@ -81,3 +81,16 @@ def test_a_batch_stores_only_its_own_keys(spark, tmp_path):
         sinks.top_n_state(tail_table(spark, src, SCHEMA), "cluster_id", ["timestamp", "type"], 2, state, ck).awaitTermination()
     written = spark.read.parquet(f"{state}/changes/0").select("epoch", "key.cluster_id").distinct().collect()
     assert {tuple(r) for r in written} == {(0, "a"), (0, "b"), (1, "b")}
+
+
+def test_top_n_state_keeps_missing_keys_and_values(spark, tmp_path):
+    src, state, ck = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ck")
+    top = lambda: sinks.top_n_state(tail_table(spark, src, SCHEMA), "cluster_id", ["timestamp", "type"], 2, state, ck).awaitTermination()
+    _append(spark, src, [(None, 2, "X"), (None, 2, "X"), (None, 2, None), ("a", None, "X"), ("b", None, None), ("", 1, "")])
+    top()
+    _append(spark, src, [(None, 1, "Y"), ("a", None, None), ("a", 3, None), ("b", None, None)])
+    top()
+    latest = sinks.latest_state(spark, state)
+    assert latest.schema.simpleString() == "struct<cluster_id:string,recency:int,timestamp:bigint,type:string>"
+    assert {tuple(r) for r in latest.collect()} == {(None, 1, 2, None), (None, 2, 2, "X"), ("a", 1, 3, None), ("a", 2, None, None), ("b", 1, None, None), ("", 1, 1, "")}
+    assert latest.count() == 6
