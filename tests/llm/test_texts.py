@@ -68,7 +68,8 @@ def test_measures_and_cascade(docs, made, none):
     assert by_order[0] == by_order[1] and quality.apply_rules(none).count() == 0
 
 
-def test_repeated_words(docs, made, none):
+def check_repeated_words_are_gone(docs, made):
+    """Compare with a plain count of runs of 35 words."""
     seen = Counter(tuple(w[i:i + 35]) for w in map(words_of, made.values()) for i in range(len(w) - 34))
     got = {r.doc_id: r for r in repeats.remove_repeats(docs, repeats.WORDS, keep_first=False).collect()}
     assert len(got) == len(made)
@@ -77,9 +78,25 @@ def test_repeated_words(docs, made, none):
         gone = {i + j for i in range(len(w) - 34) if seen[tuple(w[i:i + 35])] > 1 for j in range(35)}
         assert (got[k].n_symbols, got[k].n_removed) == (len(w), len(gone))
         assert got[k].kept == b" ".join(x for i, x in enumerate(w) if i not in gone)
+
+
+def test_repeated_words(docs, made, none):
+    check_repeated_words_are_gone(docs, made)
     assert repeats.remove_repeats(none, repeats.WORDS, keep_first=False).count() == 0
 
 
+def test_words_twice_in_a_longer_passage(spark):
+    """Made-up words: one document of each pair has the other's passage twice, each time in the same longer one."""
+    rng, made = random.Random(7), {}
+    draw = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    for k in range(0, 60, 2):
+        passage, before, after = draw(42), draw(30), draw(30)
+        longer = before + passage + after
+        made[k + k % 4 // 2] = " ".join(draw(50) + passage + draw(50))
+        made[k + 1 - k % 4 // 2] = " ".join(draw(40) + longer + draw(40) + longer + draw(40))
+    check_repeated_words_are_gone(spark.createDataFrame(list(made.items()), "doc_id long, text string"), made)
+
+
 def check_later_bytes_are_gone(docs, made):
     """Compare with a plain search for 50-byte strings that an earlier document has."""
     first, got = {}, {r.doc_id: r for r in repeats.remove_repeats(docs, repeats.BYTES, keep_first=True).collect()}
@@ -301,6 +318,23 @@ def test_pieces_of_passages_go_after_use(spark, docs):
     assert _steps(spark, "pieces") == before
 
 
+def test_single_windows_are_counted_without_a_second_shuffle(docs, monkeypatch):
+    """In the last pass an anchor names one window, so neither other pieces with it nor their digests matter."""
+    plans = []
+
+    def watched(df, name):
+        if name == "kinds":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(repeats, "stored", watched)
+    for unit, keep_first in ((repeats.BYTES, True), (repeats.WORDS, False)):
+        plans.clear()
+        repeats.remove_repeats(docs, unit, keep_first)
+        assert ["Window" in p for p in plans] == [True, True, False]
+        assert "digest" in plans[0].splitlines()[0] and "digest" not in plans[-1].splitlines()[0]
+
+
 def test_texts_and_first_shingles_go_before_sets_are_compared(spark, docs, monkeypatch):
     before, during, links = [_steps(spark, n) for n in ("similar", "shingles")], [], similarity._links
 
